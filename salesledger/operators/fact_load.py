@@ -130,35 +130,50 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
     return raw.join(rejected, [KEY, BATCH], "left_semi").withColumn("batch_at", F.col(BATCH))
 
 
-def apply_batch(fact: DataFrame, batch_raw: DataFrame, processed_at) -> tuple[DataFrame, DataFrame]:
-    """Apply one extract batch to a stored fact table.
+def merge_into(fact: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Apply already-resolved incoming rows (one per id) to a stored fact table.
 
-    Returns the new table and a one-row outcome frame (inserted, updated,
-    rejected). Columns are chosen by presence flags, not ``coalesce``, so an
-    incoming null net overwrites the stored one.
+    New ids are inserted whole; a stored id keeps its columns except
+    ``net_revenue_ghs`` and ``processed_at``. Columns are chosen by presence
+    flags, not ``coalesce``, so an incoming null net overwrites the stored one.
     """
-    versions = batch_versions(batch_raw.withColumn(BATCH, F.lit(0)))
-    accepted = versions.where(~F.col("rejected")).drop("rows", "rejected", BATCH)
-    incoming = enrich_transactions(accepted, processed_at)
     new = incoming.select(KEY, F.lit(True).alias("_new"), F.struct(*FACT_COLUMNS).alias("_in"))
     old = fact.select(KEY, F.lit(True).alias("_old"), F.struct(*FACT_COLUMNS).alias("_st"))
     merged = old.join(new, KEY, "full_outer")
     stored = F.coalesce(F.col("_old"), F.lit(False))
-    table = merged.select(*[
-        F.col(KEY) if c == KEY
-        else F.when(stored & (F.col("_new").isNull() | F.lit(c not in UPDATED_ON_MATCH)), F.col(f"_st.{c}"))
-        .otherwise(F.col(f"_in.{c}")).alias(c)
-        for c in FACT_COLUMNS
-    ])
-    applied = merged.where(F.col("_new")).select(
-        F.when(~stored, 1).otherwise(0).alias("inserted"),
-        F.when(stored, 1).otherwise(0).alias("updated"),
+    arriving = F.coalesce(F.col("_new"), F.lit(False))
+    return merged.select(
+        *[
+            F.col(KEY) if c == KEY
+            else F.when(stored & (~arriving | F.lit(c not in UPDATED_ON_MATCH)), F.col(f"_st.{c}"))
+            .otherwise(F.col(f"_in.{c}")).alias(c)
+            for c in FACT_COLUMNS
+        ],
+        stored.alias("_was_stored"),
+        arriving.alias("_arrived"),
+    )
+
+
+def apply_batches(fact: DataFrame, raw: DataFrame, run_time: Callable[[Column], Column] = batch_run_time) -> DataFrame:
+    """The stored table after applying every batch of ``raw`` in order.
+
+    The batches' own outcome is resolved first, as in ``replay_fact_sales``,
+    then merged with the stored table in one join. The result carries the
+    flags ``_was_stored`` and ``_arrived`` for counting inserts and updates.
+    """
+    return merge_into(fact, replay_fact_sales(raw, run_time))
+
+
+def batch_outcome(merged: DataFrame, raw: DataFrame) -> DataFrame:
+    """Inserted, updated and rejected id counts of a merge, as one row."""
+    applied = merged.where("_arrived").select(
+        F.when(~F.col("_was_stored"), 1).otherwise(0).alias("inserted"),
+        F.when(F.col("_was_stored"), 1).otherwise(0).alias("updated"),
         F.lit(0).alias("rejected"),
     )
-    refused = versions.where("rejected").select(
+    refused = batch_versions(raw).where("rejected").select(
         F.lit(0).alias("inserted"), F.lit(0).alias("updated"), F.lit(1).alias("rejected")
     )
-    outcome = applied.unionByName(refused).agg(
+    return applied.unionByName(refused).agg(
         *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in ("inserted", "updated", "rejected")]
     )
-    return table, outcome

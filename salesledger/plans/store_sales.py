@@ -136,3 +136,45 @@ def store_performance_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_schema_columns() -> list[str]:
     return [f.name for f in FACT_SALES.fields]
+
+
+def fact_store(spark: SparkSession, name: str = "fact_sales"):
+    from salesledger.plans.fact_store import FactSalesStore
+    from salesledger.session import work_folder
+
+    return FactSalesStore(spark, work_folder(spark, name))
+
+
+def load_fact_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every extract batch into a new fact table and read the committed table back."""
+    store = fact_store(spark)
+    store.catch_up(raw_transactions(spark, data_dir))
+    return store.table()
+
+
+def incremental_mart_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The category mart after every batch, stored partitioned by batch and read back."""
+    from salesledger.operators.incremental_mart import category_mart_by_batch
+    from salesledger.session import work_folder
+
+    path = work_folder(spark, "category_mart_by_batch")
+    category_mart_by_batch(raw_transactions(spark, data_dir)).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path).orderBy("batch_at", F.col("total_net_revenue_ghs").desc())
+
+
+def approx_unique_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from salesledger.operators.approx import approx_unique_customers
+
+    return approx_unique_customers(staged(spark, data_dir))
+
+
+def approx_daily_unique_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from salesledger.operators.approx import approx_daily_unique_customers
+
+    return approx_daily_unique_customers(staged(spark, data_dir))
+
+
+def approx_net_revenue_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from salesledger.operators.approx import approx_net_revenue_quantiles
+
+    return approx_net_revenue_quantiles(staged(spark, data_dir))

@@ -105,3 +105,17 @@ def order_category_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_order_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.customer_order_summary(fact_orders(spark, data_dir))
+
+
+def monthly_revenue_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from salesledger.operators.forecast import monthly_revenue_forecast
+
+    return monthly_revenue_forecast(fact_orders(spark, data_dir))
+
+
+def return_risk_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from salesledger.operators.return_risk import return_risk_scores
+
+    m = read_order_tables(spark, data_dir)
+    items = build_fact_items(m.order_items, m.products)
+    return return_risk_scores(build_fact_orders(m.orders, items, m.salespersons), items)

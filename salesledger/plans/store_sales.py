@@ -178,3 +178,9 @@ def approx_net_revenue_quantiles_job(spark: SparkSession, data_dir: str) -> Data
     from salesledger.operators.approx import approx_net_revenue_quantiles
 
     return approx_net_revenue_quantiles(staged(spark, data_dir))
+
+
+def customer_segments_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from salesledger.operators.segments import customer_segments
+
+    return customer_segments(staged(spark, data_dir))

@@ -52,3 +52,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared checkpoint root for one run of job ``name``."""
     return os.path.join(checkpoint_root(spark), "runs", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df):
+    """Cut a long lineage by writing ``df`` to the shared checkpoint folder (reliable, not executor-local).
+
+    Used before iterative work, such as model fitting, that would otherwise
+    recompute the whole upstream plan on every pass.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -46,8 +46,9 @@ def half_up_quotient(numerator: Column, denominator: Column, digits: int, times:
     denominator is zero or null.
     """
     factor = 10 ** digits
-    num = numerator * F.lit(times * factor)
-    den = denominator
+    exact = "decimal(38,6)"
+    num = numerator.cast(exact) * F.lit(times * factor)
+    den = denominator.cast(exact)
     magnitude = F.call_function("div", F.abs(num) * 2 + F.abs(den), F.abs(den) * 2)
     negative = (num < 0) != (den < 0)
     signed = F.when(negative, -magnitude).otherwise(magnitude)

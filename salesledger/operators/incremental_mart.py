@@ -20,7 +20,8 @@ from salesledger.functions.money import share_pct
 from salesledger.functions.text import clean_id, clean_label
 from salesledger.operators.fact_load import BATCH, KEY, applied_rows
 
-_ZERO = F.lit(0).cast("bigint")
+def _zero():
+    return F.lit(0).cast("bigint")
 
 
 def staged_changes(raw: DataFrame) -> DataFrame:
@@ -36,7 +37,7 @@ def staged_changes(raw: DataFrame) -> DataFrame:
         staged.cast("bigint").alias("_in"),
         F.when(staged, F.col("net_revenue_ghs")).otherwise(F.lit(0).cast("decimal(14,2)")).alias("_net"),
     )
-    previous_in = F.coalesce(F.lag("_in").over(by_sale), _ZERO)
+    previous_in = F.coalesce(F.lag("_in").over(by_sale), _zero())
     previous_net = F.coalesce(F.lag("_net").over(by_sale), F.lit(0).cast("decimal(14,2)"))
     return with_state.select(
         "category", "customer_id", BATCH,
@@ -54,7 +55,7 @@ def customer_changes(changes: DataFrame) -> DataFrame:
     by_pair = Window.partitionBy("category", "customer_id").orderBy(BATCH)
     running = per_pair.withColumn("_n", F.sum("_d").over(by_pair.rowsBetween(Window.unboundedPreceding, 0)))
     present = (F.col("_n") > 0).cast("bigint")
-    was_present = F.coalesce(F.lag((F.col("_n") > 0).cast("bigint")).over(by_pair), _ZERO)
+    was_present = F.coalesce(F.lag((F.col("_n") > 0).cast("bigint")).over(by_pair), _zero())
     return running.select("category", BATCH, (present - was_present).alias("d_customers"))
 
 
@@ -62,9 +63,9 @@ def category_mart_by_batch(raw: DataFrame) -> DataFrame:
     """``(batch_at, category)`` rows of the category mart as it stands after each batch."""
     changes = staged_changes(raw)
     deltas = (
-        changes.select("category", BATCH, "d_rows", "d_net", _ZERO.alias("d_customers"))
+        changes.select("category", BATCH, "d_rows", "d_net", _zero().alias("d_customers"))
         .unionByName(customer_changes(changes).select(
-            "category", BATCH, _ZERO.alias("d_rows"), F.lit(0).cast("decimal(14,2)").alias("d_net"), "d_customers"))
+            "category", BATCH, _zero().alias("d_rows"), F.lit(0).cast("decimal(14,2)").alias("d_net"), "d_customers"))
         .groupBy("category", BATCH)
         .agg(F.sum("d_rows").alias("d_rows"), F.sum("d_net").alias("d_net"), F.sum("d_customers").alias("d_customers"))
     )

@@ -22,7 +22,8 @@ def grand_total(measure: str, *partition: str) -> Column:
 
 def with_share(grouped: DataFrame, measure: str, name: str, digits: int = 2, partition: Sequence[str] = ()) -> DataFrame:
     """Add ``name`` = 100 × measure ÷ its total over the frame (or within ``partition``)."""
-    return grouped.withColumn(name, share_pct(F.col(measure), grand_total(measure, *partition), digits))
+    totals = grouped.withColumn("_total", grand_total(measure, *partition))
+    return totals.withColumn(name, share_pct(F.col(measure), F.col("_total"), digits)).drop("_total")
 
 
 def order_desc(measure: str, *keys: str, nulls_last_keys: bool = True) -> list[Column]:

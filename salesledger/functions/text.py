@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Maximal runs of Unicode letters and digits, and the runs between them.
-_WORD_OR_GAP = r"[\p{L}\p{N}]+|[^\p{L}\p{N}]+"
+# Any character that is neither a Unicode letter or digit nor a space.
+_SEPARATOR = r"([^\p{L}\p{N} ])"
 
 
 def trim_spaces(c: Column) -> Column:
@@ -26,11 +26,11 @@ def title_case(c: Column) -> Column:
     ``in-STORE`` becomes ``In-Store`` and ``MoMo`` becomes ``Momo``. Spark's
     ``initcap`` only splits on spaces and would give ``In-store``.
     """
-    pieces = F.regexp_extract_all(c, F.lit(_WORD_OR_GAP), 0)
-    capitalised = F.transform(
-        pieces, lambda p: F.concat(F.upper(F.substring(p, 1, 1)), F.lower(F.substring(p, 2, 1 << 30)))
-    )
-    return F.array_join(capitalised, "")
+    # Spark's initcap starts words only after a space. A space is put after
+    # every other separator, initcap runs, and exactly that space is removed
+    # again, so everything stays inside code-generated JVM expressions.
+    spaced = F.regexp_replace(c, _SEPARATOR, "$1 ")
+    return F.regexp_replace(F.initcap(spaced), _SEPARATOR + " ", "$1")
 
 
 def clean_label(c: Column) -> Column:

@@ -106,9 +106,13 @@ class FactSalesStore:
         last_batch = todo.agg(F.max(BATCH)).first()[0]
         if last_batch is None:
             return None
-        merged = apply_batches(self.table(), todo)
-        version = (self.last_commit() or {"version": 0})["version"] + 1
-        return self._commit(version, merged.drop("_was_stored", "_arrived"), todo, last_batch, "replay")
+        last = self.last_commit()
+        if last is None:
+            table = replay_fact_sales(todo)
+        else:
+            table = apply_batches(self.table(), todo).drop("_was_stored", "_arrived")
+        version = (last or {"version": 0})["version"] + 1
+        return self._commit(version, table, todo, last_batch, "replay")
 
     def apply_batch(self, batch_raw: DataFrame, batch_at: _dt.datetime, processed_at: _dt.datetime) -> dict:
         """Apply one extract batch (all rows with ``extracted_at = batch_at``) and commit it.

@@ -30,16 +30,30 @@ def check_schema(actual: T.StructType, declared: T.StructType, source: str) -> N
         raise SchemaMismatch(f"{source}: " + "; ".join(problems))
 
 
+_VERIFIED: dict[tuple[str, str, int], bool] = {}
+
+
+def _modified(spark: SparkSession, path: str) -> int:
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getFileStatus(jpath).getModificationTime())
+
+
 def read_declared(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
     """Read ``path`` and return exactly the declared columns, in declared order.
 
     The file schema is checked against the declaration first (a footer read,
     no data), so a missing or retyped column fails here, not deep in a job.
-    Only the declared columns are selected, which the scan prunes to.
+    A check is remembered for the path's modification time, so repeated reads
+    of an unchanged table skip it. The scan then uses the declared schema and
+    reads only the declared columns.
     """
-    df = spark.read.format(fmt).load(path)
-    check_schema(df.schema, schema, path)
-    return df.select(*[f.name for f in schema.fields])
+    key = (path, schema.simpleString(), _modified(spark, path))
+    if key not in _VERIFIED:
+        check_schema(spark.read.format(fmt).load(path).schema, schema, path)
+        _VERIFIED[key] = True
+    return spark.read.format(fmt).schema(schema).load(path)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, schema: T.StructType) -> DataFrame:

@@ -67,3 +67,22 @@ def exact_mean(x: Column, digits: int = 2) -> Column:
 def share_pct(part: Column, whole: Column, digits: int = 2) -> Column:
     """``100 * part / whole`` rounded half away from zero; null when ``whole`` is 0."""
     return half_up_quotient(part, whole, digits, times=100)
+
+
+def sql_cents(x: str) -> str:
+    """DuckDB text of ``cents``: round half to even at two decimals in double precision."""
+    return f"(round_even(({x}) * 100.0, 0) / 100.0)"
+
+
+def sql_half_up(numerator: str, denominator: str, digits: int, times: int = 1,
+                numerator_scale: int = 2, denominator_scale: int = 0) -> str:
+    """DuckDB text of ``half_up_quotient`` on exact operands with the given decimal scales.
+
+    Both operands are turned into whole numbers of their smallest unit, so the
+    quotient is formed by integer division, as in the Spark expression.
+    """
+    a = (f"(CAST(round(({numerator}) * {10 ** numerator_scale}) AS HUGEINT) "
+         f"* {10 ** denominator_scale * times * 10 ** digits})")
+    b = f"(CAST(round(({denominator}) * {10 ** denominator_scale}) AS HUGEINT) * {10 ** numerator_scale})"
+    return (f"(CASE WHEN {b} = 0 THEN NULL ELSE CAST(sign({a}) * sign({b}) * ((2 * abs({a}) + abs({b})) "
+            f"// (2 * abs({b}))) AS DOUBLE) / {10 ** digits} END)")

@@ -36,3 +36,9 @@ def title_case(c: Column) -> Column:
 def clean_label(c: Column) -> Column:
     """Trim spaces and title-case a label."""
     return title_case(F.trim(c))
+
+
+def sql_title_case(x: str) -> str:
+    """DuckDB text of ``title_case``: capitalise every maximal run of letters and digits."""
+    return ("array_to_string(list_transform(regexp_extract_all(" + x + r", '[\p{L}\p{N}]+|[^\p{L}\p{N}]+'), "
+            "lambda p: upper(p[1]) || lower(p[2:])), '')")

@@ -103,3 +103,45 @@ def enrich_transactions(
         "processed_at": at,
     })
     return enriched.select(*FACT_COLUMNS, *keep)
+
+
+def _sql_enriched(source: str, processed_at: str, keep: str = "") -> str:
+    from salesledger.functions.money import sql_cents as c
+
+    return f"""
+SELECT transaction_id, "timestamp", CAST("timestamp" AS DATE) AS sale_date,
+       CAST(month("timestamp") AS SMALLINT) AS sale_month, CAST(quarter("timestamp") AS SMALLINT) AS sale_quarter,
+       CAST(year("timestamp") AS SMALLINT) AS sale_year, CAST(hour("timestamp") AS SMALLINT) AS sale_hour,
+       dayname("timestamp") AS day_of_week, coalesce(dayofweek("timestamp") IN (0, 6), false) AS is_weekend,
+       customer_id, product_id, product_name, category, region, channel, payment_method, salesperson_id, store_id,
+       CAST(unit_price_ghs AS DECIMAL(12,2)) AS unit_price_ghs, CAST(quantity AS SMALLINT) AS quantity,
+       CAST(discount_pct AS DECIMAL(5,2)) AS discount_pct,
+       CAST(g AS DECIMAL(14,2)) AS gross_revenue_ghs, CAST(d AS DECIMAL(14,2)) AS discount_amount_ghs,
+       CAST(n AS DECIMAL(14,2)) AS net_revenue_ghs, CAST(k AS DECIMAL(14,2)) AS cost_ghs,
+       CAST(p AS DECIMAL(14,2)) AS gross_profit_ghs,
+       CAST(coalesce({c("p / nullif(n, 0) * 100.0")}, 0.0) AS DECIMAL(6,2)) AS profit_margin_pct,
+       coalesce(n >= 500, false) AS is_high_value, coalesce(discount_pct > 0, false) AS is_discounted,
+       CASE WHEN n > -1 AND n <= 50 THEN 'Micro (<50)' WHEN n > 50 AND n <= 200 THEN 'Small (50-200)'
+            WHEN n > 200 AND n <= 500 THEN 'Medium (200-500)' WHEN n > 500 AND n <= 2000 THEN 'Large (500-2k)'
+            WHEN n > 2000 THEN 'Premium (2k+)' END AS revenue_tier,
+       {processed_at} AS processed_at{keep}
+FROM (SELECT *, {c("n - k")} AS p FROM (SELECT *, {c("n * cost_ratio")} AS k FROM (
+      SELECT *, {c("g - d")} AS n FROM (SELECT *, {c("g * discount_pct")} AS d FROM (
+      SELECT *, {c("unit_price_ghs * CAST(quantity AS DOUBLE)")} AS g FROM {source}) s1) s2) s3) s4) s5
+"""
+
+
+# The raw extract with NaN amounts read as null.
+RAW_TRANSACTIONS_SQL = """
+SELECT transaction_id, "timestamp", customer_id, product_id, product_name, category, region, channel, payment_method,
+       CASE WHEN isnan(unit_price_ghs) THEN NULL ELSE unit_price_ghs END AS unit_price_ghs, quantity,
+       CASE WHEN isnan(discount_pct) THEN NULL ELSE discount_pct END AS discount_pct, salesperson_id, store_id,
+       CASE WHEN isnan(cost_ratio) THEN NULL ELSE cost_ratio END AS cost_ratio, extracted_at
+FROM transactions_raw
+"""
+
+# Every raw sale enriched with one fixed processing time (that of the store-sales jobs).
+ENRICHED_TRANSACTIONS_SQL = (
+    "WITH raw AS (" + RAW_TRANSACTIONS_SQL + ")"
+    + _sql_enriched("raw", "TIMESTAMP '2026-01-01 03:30:00'")
+)

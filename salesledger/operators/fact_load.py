@@ -177,3 +177,28 @@ def batch_outcome(merged: DataFrame, raw: DataFrame) -> DataFrame:
     return applied.unionByName(refused).agg(
         *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in ("inserted", "updated", "rejected")]
     )
+
+
+def _sql_fact_ctes() -> str:
+    from salesledger.operators.enrich import RAW_TRANSACTIONS_SQL, _sql_enriched
+
+    columns = ", ".join(f'f."{c}"' if c != "timestamp" else 'f."timestamp"' for c in FACT_COLUMNS
+                        if c not in UPDATED_ON_MATCH)
+    return f"""
+raw AS ({RAW_TRANSACTIONS_SQL}),
+accepted AS (
+  SELECT * FROM (SELECT DISTINCT * FROM raw WHERE transaction_id IS NOT NULL)
+  QUALIFY count(*) OVER (PARTITION BY transaction_id, extracted_at) = 1
+),
+applied AS ({_sql_enriched("accepted", "extracted_at", ", extracted_at")}),
+fact AS (
+  SELECT {columns}, l.net_revenue_ghs, l.processed_at
+  FROM (SELECT * FROM applied QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY extracted_at) = 1) f
+  JOIN (SELECT transaction_id, net_revenue_ghs, processed_at FROM applied
+        QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY extracted_at DESC) = 1) l
+  USING (transaction_id)
+)"""
+
+
+# The sales fact after every extract batch, each batch processed at its extract time.
+FACT_SALES_SQL = "WITH " + _sql_fact_ctes() + "\nSELECT " + ", ".join(f'"{c}"' for c in FACT_COLUMNS) + " FROM fact"

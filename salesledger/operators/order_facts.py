@@ -97,3 +97,45 @@ def completed_items(fact_items: DataFrame, fact_orders: DataFrame) -> DataFrame:
 def returned_orders(fact_orders: DataFrame) -> DataFrame:
     """Every column of each returned order."""
     return with_status(fact_orders, RETURNED).select(*[f.name for f in FACT_ORDERS.fields])
+
+
+def _sql_fact_ctes() -> str:
+    from salesledger.functions.money import sql_cents as c
+
+    return f"""
+items AS (
+  SELECT item_id, order_id, product_id, quantity, category,
+         CAST(g AS DECIMAL(14,2)) AS gross_revenue, CAST(d AS DECIMAL(14,2)) AS discount_amount,
+         CAST(n AS DECIMAL(14,2)) AS net_revenue, CAST(p AS DECIMAL(14,2)) AS gross_profit
+  FROM (SELECT *, {c("n - CAST(quantity AS DOUBLE) * cost_price")} AS p FROM (
+        SELECT *, {c("g - d")} AS n FROM (SELECT *, {c("g * discount_pct / 100.0")} AS d FROM (
+        SELECT i.*, pr.category, pr.cost_price, {c("CAST(i.quantity AS DOUBLE) * i.unit_price")} AS g
+        FROM order_items i LEFT JOIN products pr USING (product_id)) s1) s2) s3) s4
+),
+totals AS (
+  SELECT order_id, sum(net_revenue) AS n, sum(gross_profit) AS p, sum(discount_amount) AS d FROM items GROUP BY order_id
+),
+orders AS (
+  SELECT o.order_id, o.customer_id,
+         CASE WHEN regexp_full_match(o.order_date, '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}')
+              THEN try_strptime(o.order_date, '%Y-%m-%d %H:%M:%S') END AS order_date,
+         o.order_status, o.payment_method, o.delivery_region, s.full_name AS salesperson_name,
+         CAST(coalesce(t.n, 0) AS DECIMAL(14,2)) AS total_net, CAST(coalesce(t.p, 0) AS DECIMAL(14,2)) AS total_profit,
+         CAST(coalesce(t.d, 0) AS DECIMAL(14,2)) AS total_discount
+  FROM sales_orders o LEFT JOIN totals t USING (order_id) LEFT JOIN salespersons s USING (salesperson_id)
+),
+fact_orders AS (
+  SELECT order_id, customer_id, order_date, CAST(year(order_date) AS INTEGER) AS order_year,
+         CAST(month(order_date) AS INTEGER) AS order_month, monthname(order_date) AS order_month_name,
+         order_status, payment_method, delivery_region, salesperson_name, total_net, total_profit, total_discount
+  FROM orders
+)"""
+
+
+# Reference SQL (DuckDB) of the two facts over the order tables.
+FACT_ITEMS_SQL = "WITH " + _sql_fact_ctes() + "\nSELECT * FROM items"
+FACT_ORDERS_SQL = "WITH " + _sql_fact_ctes() + "\nSELECT * FROM fact_orders"
+COMPLETED_ITEMS_SQL = (
+    "WITH " + _sql_fact_ctes()
+    + "\nSELECT * FROM items WHERE order_id IN (SELECT order_id FROM fact_orders WHERE order_status = 'Completed')"
+)

@@ -223,3 +223,103 @@ def customer_order_summary(fact_orders: DataFrame) -> DataFrame:
         F.min("order_date").alias("first_order_date"),
         F.max("order_date").alias("last_order_date"),
     )
+
+
+def _with_facts(body: str) -> str:
+    from salesledger.operators.order_facts import _sql_fact_ctes
+
+    return "WITH " + _sql_fact_ctes() + ("\n" if body.lstrip().startswith("SELECT") else ",\n") + body
+
+
+def _sql():
+    from salesledger.functions.money import sql_half_up as hu
+
+    money = "CAST(round(coalesce({x}, 0), 2) AS DOUBLE)"
+    done = "order_status = 'Completed'"
+    margin0 = "CASE WHEN p_ > 0 THEN {q} ELSE 0.0 END"
+    return {
+        "executive_summary": _with_facts(f"""s AS (
+  SELECT CAST(min(order_date) AS DATE) AS first_order_date, CAST(max(order_date) AS DATE) AS last_order_date,
+         count(*) AS total_orders, count(DISTINCT customer_id) AS unique_customers,
+         count(*) FILTER (WHERE {done}) AS completed_orders,
+         sum(total_net) FILTER (WHERE {done}) AS n, sum(total_profit) FILTER (WHERE {done}) AS p,
+         sum(total_discount) FILTER (WHERE {done}) AS d,
+         count(*) FILTER (WHERE order_status = 'Returned') AS returned_orders
+  FROM fact_orders)
+SELECT first_order_date, last_order_date, total_orders, unique_customers, completed_orders,
+       {money.format(x="n")} AS completed_net_revenue, {money.format(x="p")} AS completed_gross_profit,
+       {money.format(x="d")} AS completed_discount, {hu("n", "completed_orders", 2)} AS avg_order_value,
+       CASE WHEN n > 0 THEN {hu("p", "n", 1, times=100, denominator_scale=2)} ELSE 0.0 END AS margin_pct,
+       returned_orders, {hu("returned_orders", "total_orders", 1, times=100, numerator_scale=0)} AS return_rate_pct
+FROM s"""),
+        "monthly_order_revenue": _with_facts(f"""g AS (
+  SELECT order_year, order_month, order_month_name, count(*) AS "Orders", round(sum(total_net), 2) AS n,
+         round(sum(total_profit), 2) AS p, sum(total_net) AS s
+  FROM fact_orders WHERE {done} GROUP BY ALL)
+SELECT order_year, order_month, order_month_name, "Orders", CAST(n AS DOUBLE) AS "Net_Revenue",
+       CAST(p AS DOUBLE) AS "Gross_Profit", {hu("s", '"Orders"', 2)} AS "Avg_Order_Val",
+       {hu("p", "n", 1, times=100, denominator_scale=2)} AS "Margin_pct"
+FROM g ORDER BY order_year NULLS FIRST, order_month NULLS FIRST"""),
+        "salesperson_performance": _with_facts(f"""g AS (
+  SELECT salesperson_name, count(*) AS "Orders", sum(total_net) AS n, sum(total_profit) AS p,
+         count(DISTINCT customer_id) AS "Customers"
+  FROM fact_orders WHERE {done} GROUP BY salesperson_name)
+SELECT salesperson_name, "Orders", {money.format(x="n")} AS "Net_Revenue", {money.format(x="p")} AS "Gross_Profit",
+       {hu("n", '"Orders"', 2)} AS "Avg_Order_Val", "Customers"
+FROM g ORDER BY "Net_Revenue" DESC, salesperson_name NULLS LAST"""),
+        "regional_revenue": _with_facts(f"""g AS (
+  SELECT delivery_region, count(*) AS "Orders", sum(total_net) AS n, sum(total_profit) AS p,
+         count(DISTINCT customer_id) AS "Customers"
+  FROM fact_orders WHERE {done} GROUP BY delivery_region)
+SELECT delivery_region, "Orders", {money.format(x="n")} AS "Net_Revenue", {money.format(x="p")} AS "Profit",
+       "Customers", CASE WHEN n > 0 THEN {hu("p", "n", 1, times=100, denominator_scale=2)} ELSE 0.0 END AS "Margin_pct"
+FROM g ORDER BY "Net_Revenue" DESC, delivery_region NULLS LAST"""),
+        "payment_methods": _with_facts(f"""g AS (
+  SELECT payment_method, count(*) AS "Orders", round(coalesce(sum(total_net), 0), 2) AS n
+  FROM fact_orders WHERE {done} GROUP BY payment_method)
+SELECT payment_method, "Orders", CAST(n AS DOUBLE) AS "Net_Revenue",
+       {hu("n", "sum(n) OVER ()", 1, times=100, denominator_scale=2)} AS "Revenue_pct"
+FROM g ORDER BY "Net_Revenue" DESC, payment_method NULLS LAST"""),
+        "returns_summary": _with_facts(f"""s AS (
+  SELECT count(*) FILTER (WHERE order_status = 'Returned') AS returned_orders, count(*) AS a,
+         sum(total_net) FILTER (WHERE order_status = 'Returned') AS lost
+  FROM fact_orders)
+SELECT returned_orders, {hu("returned_orders", "a", 1, times=100, numerator_scale=0)} AS return_rate_pct,
+       CAST(coalesce(lost, 0) AS DOUBLE) AS revenue_lost
+FROM s"""),
+        "returns_by_region": _with_facts("""SELECT delivery_region, count(*) AS returns FROM fact_orders WHERE order_status = 'Returned'
+GROUP BY delivery_region ORDER BY returns DESC, delivery_region NULLS LAST"""),
+        "order_status_summary": _with_facts("""SELECT order_status, count(*) AS orders, count(DISTINCT customer_id) AS customers,
+       CAST(sum(total_net) AS DOUBLE) AS net_revenue, CAST(sum(total_profit) AS DOUBLE) AS gross_profit,
+       CAST(sum(total_discount) AS DOUBLE) AS discount
+FROM fact_orders GROUP BY order_status"""),
+        "customer_order_summary": _with_facts(f"""SELECT customer_id, count(*) AS orders, count(*) FILTER (WHERE {done}) AS completed_orders,
+       CAST(coalesce(sum(total_net) FILTER (WHERE {done}), 0) AS DOUBLE) AS completed_net_revenue,
+       min(order_date) AS first_order_date, max(order_date) AS last_order_date
+FROM fact_orders GROUP BY customer_id"""),
+        "product_performance": _with_facts(f"""c AS (
+  SELECT * FROM items WHERE order_id IN (SELECT order_id FROM fact_orders WHERE {done})),
+g AS (SELECT product_id, category, CAST(sum(quantity) AS BIGINT) AS "Units_Sold", sum(net_revenue) AS n,
+             sum(gross_profit) AS p FROM c GROUP BY product_id, category)
+SELECT product_id, category, "Units_Sold", {money.format(x="n")} AS "Net_Revenue",
+       {money.format(x="p")} AS "Gross_Profit",
+       CASE WHEN n > 0 THEN {hu("p", "n", 1, times=100, denominator_scale=2)} ELSE 0.0 END AS "Margin_pct"
+FROM g ORDER BY "Net_Revenue" DESC, product_id"""),
+        "customer_demographics": _with_facts(f"""j AS (
+  SELECT f.customer_id, f.total_net, c.gender, CAST(floor(c.age / 10) * 10 AS BIGINT) AS age_band
+  FROM fact_orders f LEFT JOIN customers c USING (customer_id) WHERE f.{done})
+SELECT gender, age_band, count(DISTINCT customer_id) AS customers, count(*) AS orders,
+       CAST(round(sum(total_net), 2) AS DOUBLE) AS net_revenue
+FROM j GROUP BY gender, age_band"""),
+        "order_category_revenue": _with_facts(f"""c AS (
+  SELECT * FROM items WHERE order_id IN (SELECT order_id FROM fact_orders WHERE {done})),
+g AS (SELECT category, count(*) AS lines, CAST(sum(quantity) AS BIGINT) AS units, coalesce(sum(net_revenue), 0) AS n,
+             CAST(coalesce(sum(gross_profit), 0) AS DOUBLE) AS gross_profit FROM c GROUP BY category)
+SELECT category, lines, units, CAST(n AS DOUBLE) AS net_revenue, gross_profit,
+       {hu("n", "sum(n) OVER ()", 1, times=100, denominator_scale=2)} AS revenue_share_pct
+FROM g"""),
+    }
+
+
+# Reference SQL (DuckDB) of the order reports, keyed by report name.
+ORDER_REPORTS_SQL = _sql()

@@ -184,3 +184,10 @@ def customer_segments_job(spark: SparkSession, data_dir: str) -> DataFrame:
     from salesledger.operators.segments import customer_segments
 
     return customer_segments(staged(spark, data_dir))
+
+
+def extract_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule violations of the raw extract, one row per rule."""
+    from salesledger.sources.transactions import extract_report
+
+    return extract_report(raw_transactions(spark, data_dir))

@@ -22,14 +22,19 @@ from pyspark.sql import types as T
 
 from salesledger.operators.enrich import FACT_COLUMNS
 from salesledger.operators.fact_load import (
-    BATCH, KEY, apply_batches, batch_versions, load_metrics, rejected_rows, replay_fact_sales,
+    BATCH, KEY, apply_batches, batch_versions, load_log, load_metrics, rejected_rows, replay_fact_sales,
 )
 from salesledger.sources import fs
 from salesledger.sources.schemas import FACT_SALES, TRANSACTIONS_RAW
 
 log = logging.getLogger(__name__)
 
-STAMP = "%Y%m%dT%H%M%S%f"
+BATCH_LOG = T.StructType([
+    T.StructField("batch_at", T.TimestampNTZType()), T.StructField("rows_read", T.LongType()),
+    T.StructField("inserted", T.LongType()), T.StructField("updated", T.LongType()),
+    T.StructField("rejected", T.LongType()), T.StructField("net_revenue_ghs", T.DoubleType()),
+    T.StructField("gross_profit_ghs", T.DoubleType()),
+])
 
 
 @dataclass
@@ -75,11 +80,23 @@ class FactSalesStore:
         return self.spark.read.schema(schema).parquet(*paths)
 
     # -- writes --------------------------------------------------------------
-    def _commit(self, version: int, table: DataFrame, raw: DataFrame, last_batch, kind: str) -> dict:
+    def batch_log(self) -> DataFrame:
+        """Per committed batch: rows read, ids inserted, updated and rejected, net revenue and profit."""
+        paths = [os.path.join(self.root, "batches", f"v={c['version']:08d}") for c in self.commits()]
+        paths = [p for p in paths if fs.exists(self.spark, p)]
+        if not paths:
+            return self.spark.createDataFrame([], BATCH_LOG)
+        return self.spark.read.schema(BATCH_LOG).parquet(*paths)
+
+    def _commit(self, version: int, table: DataFrame, raw: DataFrame, last_batch, kind: str,
+                batches: DataFrame | None = None) -> dict:
         path = os.path.join(self._versions(), f"v={version:08d}")
         table.select(*FACT_COLUMNS).write.mode("errorifexists").partitionBy("sale_year", "sale_month").parquet(path)
         rejected = rejected_rows(raw)
         rejected.write.mode("append").parquet(os.path.join(self.root, "rejects", f"v={version:08d}"))
+        if batches is not None:
+            batches.select(*BATCH_LOG.fieldNames()).coalesce(1).write.mode("overwrite").parquet(
+                os.path.join(self.root, "batches", f"v={version:08d}"))
         record = {
             "version": version,
             "path": path,
@@ -109,10 +126,12 @@ class FactSalesStore:
         last = self.last_commit()
         if last is None:
             table = replay_fact_sales(todo)
+            batches = load_log(todo)
         else:
             table = apply_batches(self.table(), todo).drop("_was_stored", "_arrived")
+            batches = None
         version = (last or {"version": 0})["version"] + 1
-        return self._commit(version, table, todo, last_batch, "replay")
+        return self._commit(version, table, todo, last_batch, "replay", batches)
 
     def apply_batch(self, batch_raw: DataFrame, batch_at: _dt.datetime, processed_at: _dt.datetime) -> dict:
         """Apply one extract batch (all rows with ``extracted_at = batch_at``) and commit it.
@@ -123,8 +142,9 @@ class FactSalesStore:
         at = F.lit(processed_at).cast("timestamp_ntz")
         stored_keys = self.table().select(KEY)
         applied_keys = replay_fact_sales(batch_raw, lambda _batch: at).select(KEY)
-        inserted = applied_keys.join(stored_keys, KEY, "left_anti").count()
-        updated = applied_keys.join(stored_keys, KEY, "left_semi").count()
+        matched = applied_keys.join(stored_keys.withColumn("_stored", F.lit(True)), KEY, "left")
+        counts = matched.agg(F.count_if(F.col("_stored").isNull()), F.count_if(F.col("_stored"))).first()
+        inserted, updated = int(counts[0]), int(counts[1])
         rejected = batch_versions(batch_raw).where("rejected").count()
         metrics = load_metrics(batch_raw, lambda _batch: at).agg(
             F.coalesce(F.sum("rows"), F.lit(0)).alias("rows_read"),
@@ -135,5 +155,9 @@ class FactSalesStore:
         version = (self.last_commit() or {"version": 0})["version"] + 1
         previous = self.last_batch()
         last = max(previous, batch_at) if previous else batch_at
-        self._commit(version, merged.drop("_was_stored", "_arrived"), batch_raw, last, "batch")
-        return {"batch_at": batch_at, **metrics, "inserted": inserted, "updated": updated, "rejected": rejected}
+        outcome = {"batch_at": batch_at, **metrics, "inserted": inserted, "updated": updated, "rejected": rejected}
+        row = [(batch_at, int(outcome["rows_read"]), inserted, updated, rejected, float(outcome["net_revenue_ghs"]),
+                float(outcome["gross_profit_ghs"]))]
+        self._commit(version, merged.drop("_was_stored", "_arrived"), batch_raw, last, "batch",
+                     self.spark.createDataFrame(row, BATCH_LOG))
+        return outcome

@@ -56,6 +56,8 @@ def test_batch_by_batch_equals_replay(spark, scratch_dir):
     assert table.exceptAll(replay).count() == 0 and replay.exceptAll(table).count() == 0
     assert store.rejects().count() == 2
     assert store.last_batch() == BATCH_3
+    log = {r.batch_at: (r.rows_read, r.inserted, r.updated, r.rejected) for r in store.batch_log().collect()}
+    assert log == {BATCH_1: (5, 2, 0, 1), BATCH_2: (3, 1, 2, 0), BATCH_3: (3, 2, 1, 0)}
 
 
 def test_reapplying_a_batch_changes_only_processed_at(spark, scratch_dir):
@@ -77,6 +79,7 @@ def test_catch_up_resumes_after_the_last_commit(spark, scratch_dir):
     store = FactSalesStore(spark, scratch_dir)
     store.catch_up(raw.where(F.col("extracted_at") <= BATCH_2))
     assert store.last_batch() == BATCH_2
+    assert store.batch_log().count() == 2
     assert FactSalesStore(spark, scratch_dir).pending(raw).count() == 3
     store.catch_up(raw)
     replay = replay_fact_sales(raw)

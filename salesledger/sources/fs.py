@@ -52,3 +52,9 @@ def rename(spark: SparkSession, source: str, target: str) -> bool:
     fs, src = _fs(spark, source)
     _, dst = _fs(spark, target)
     return bool(fs.rename(src, dst))
+
+
+def delete_tree(spark: SparkSession, path: str) -> bool:
+    """Remove a folder and everything in it; callers only pass folders they created themselves."""
+    fs, p = _fs(spark, path)
+    return bool(fs.delete(p, True))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from salesledger.operators.enrich import enrich_transactions
 from salesledger.operators.fact_load import BATCH, load_metrics
 from salesledger.plans.fact_store import FactSalesStore
+from salesledger.sources.warehouse import WarehouseUnavailable
 
 log = logging.getLogger(__name__)
 
@@ -22,10 +23,6 @@ RESULT = (
 )
 
 
-class WarehouseUnavailable(ConnectionError):
-    """The target warehouse could not be reached; the batch goes to the fallback folder instead."""
-
-
 def write_fallback(batch_raw: DataFrame, folder: str, processed_at: _dt.datetime) -> str:
     """Write the enriched batch as ``sales_YYYYMMDD_HHMMSS.csv`` (a folder of CSV parts) with a header."""
     name = f"sales_{processed_at.strftime('%Y%m%d_%H%M%S')}.csv"
@@ -82,3 +79,33 @@ def daily_sales_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
     store = fact_store(spark)
     store.catch_up(raw.where(F.col(BATCH) < F.lit(newest).cast("timestamp_ntz")))
     return run_daily_batch(store, raw, newest, fallback_dir=work_folder(spark, "fallback"))
+
+
+def export_fact_sales(raw: DataFrame, settings, fallback_dir: str, run_time: Callable[[], _dt.datetime] | None = None
+                      ) -> list[dict]:
+    """Apply every extract batch, in order, to the relational warehouse; one transaction per batch.
+
+    A batch that cannot be stored (a value too long) or that meets an
+    unreachable warehouse is written whole to the fallback folder instead, and
+    later batches still apply. Returns one outcome per batch.
+    """
+    from salesledger.operators.fact_load import replay_fact_sales
+    from salesledger.sources.warehouse import BatchRejected, export_batch
+
+    clock = run_time or (lambda: _dt.datetime.now().replace(microsecond=0))
+    batches = [r[0] for r in raw.select(BATCH).distinct().orderBy(BATCH).collect()]
+    outcomes, previous = [], None
+    for batch_at in batches:
+        rows = raw.where(F.col(BATCH) == F.lit(batch_at).cast("timestamp_ntz"))
+        # Processing times increase by at least a second, so fallback file names never collide.
+        at = clock() if previous is None else max(clock(), previous + _dt.timedelta(seconds=1))
+        previous = at
+        resolved = replay_fact_sales(rows, lambda _b: F.lit(at).cast("timestamp_ntz"))
+        try:
+            applied = export_batch(resolved, settings, batch_at.strftime("%Y%m%d%H%M%S"))
+            outcomes.append({"batch_at": batch_at, "sink": settings.target, "applied": applied})
+        except (BatchRejected, WarehouseUnavailable) as error:
+            path = write_fallback(rows, fallback_dir, at)
+            log.warning("batch %s went to %s: %s", batch_at, path, error)
+            outcomes.append({"batch_at": batch_at, "sink": path, "applied": 0})
+    return outcomes

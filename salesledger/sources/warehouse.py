@@ -141,3 +141,20 @@ def export_batch(resolved: DataFrame, settings: WarehouseSettings, batch_tag: st
         raise
     finally:
         connection.close()
+
+
+def read_warehouse_table(spark, settings: WarehouseSettings, table: str, column: str | None = None,
+                         lower: int | None = None, upper: int | None = None, partitions: int = 1) -> DataFrame:
+    """Scan a warehouse table over JDBC, split into ``partitions`` ranges of ``column`` when given.
+
+    Filters and column selections on the result are pushed into the queries
+    Spark sends to the database.
+    """
+    reader = spark.read.format("jdbc").option("url", settings.url).option("dbtable", table)
+    for key, value in settings.properties().items():
+        if key != "batchsize":
+            reader = reader.option(key, value)
+    if column is not None:
+        reader = (reader.option("partitionColumn", column).option("lowerBound", lower)
+                  .option("upperBound", upper).option("numPartitions", partitions))
+    return reader.load()

@@ -61,15 +61,21 @@ def batch_versions(raw: DataFrame) -> DataFrame:
     )
 
 
-def applied_rows(raw: DataFrame, run_time: Callable[[Column], Column] = batch_run_time) -> DataFrame:
-    """Enriched rows that a batch applies: one per accepted (transaction_id, batch)."""
-    accepted = batch_versions(raw).where(~F.col("rejected")).drop("rows", "rejected")
+def applied_rows(raw: DataFrame, run_time: Callable[[Column], Column] = batch_run_time,
+                 versions: DataFrame | None = None) -> DataFrame:
+    """Enriched rows that a batch applies: one per accepted (transaction_id, batch).
+
+    ``versions`` may pass ``batch_versions(raw)`` when it is already computed.
+    """
+    versions = batch_versions(raw) if versions is None else versions
+    accepted = versions.where(~F.col("rejected")).drop("rows", "rejected")
     return enrich_transactions(accepted, run_time(F.col(BATCH)), keep=(BATCH,))
 
 
-def replay_fact_sales(raw: DataFrame, run_time: Callable[[Column], Column] = batch_run_time) -> DataFrame:
+def replay_fact_sales(raw: DataFrame, run_time: Callable[[Column], Column] = batch_run_time,
+                      versions: DataFrame | None = None) -> DataFrame:
     """The fact table after applying every batch of ``raw`` in order to an empty table."""
-    applied = applied_rows(raw, run_time)
+    applied = applied_rows(raw, run_time, versions)
     inserted = F.struct(*[c for c in FACT_COLUMNS if c != KEY])
     latest = F.struct(*UPDATED_ON_MATCH)
     per_id = applied.groupBy(KEY).agg(
@@ -86,13 +92,14 @@ def replay_fact_sales(raw: DataFrame, run_time: Callable[[Column], Column] = bat
     )
 
 
-def load_log(raw: DataFrame, run_time: Callable[[Column], Column] = batch_run_time) -> DataFrame:
+def load_log(raw: DataFrame, run_time: Callable[[Column], Column] = batch_run_time,
+             versions: DataFrame | None = None) -> DataFrame:
     """Per batch: rows read, ids inserted, updated and rejected, and the batch's net and profit.
 
     Net and profit are sums over the batch's enriched rows as read, repeats
     included, so they are the figures observed on the rows being written.
     """
-    versions = batch_versions(raw)
+    versions = batch_versions(raw) if versions is None else versions
     first_applied = F.min(F.when(~F.col("rejected"), F.col(BATCH))).over(Window.partitionBy(KEY))
     outcomes = (
         versions.withColumn("_first", first_applied)
@@ -124,9 +131,10 @@ def load_metrics(raw: DataFrame, run_time: Callable[[Column], Column] = batch_ru
     )
 
 
-def rejected_rows(raw: DataFrame) -> DataFrame:
+def rejected_rows(raw: DataFrame, versions: DataFrame | None = None) -> DataFrame:
     """Every input row of a (transaction_id, batch) that was rejected, with its batch."""
-    rejected = batch_versions(raw).where("rejected").select(KEY, BATCH)
+    versions = batch_versions(raw) if versions is None else versions
+    rejected = versions.where("rejected").select(KEY, BATCH)
     return raw.join(rejected, [KEY, BATCH], "left_semi").withColumn("batch_at", F.col(BATCH))
 
 

@@ -16,6 +16,7 @@ import logging
 import os
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -89,10 +90,10 @@ class FactSalesStore:
         return self.spark.read.schema(BATCH_LOG).parquet(*paths)
 
     def _commit(self, version: int, table: DataFrame, raw: DataFrame, last_batch, kind: str,
-                batches: DataFrame | None = None) -> dict:
+                batches: DataFrame | None = None, versions: DataFrame | None = None) -> dict:
         path = os.path.join(self._versions(), f"v={version:08d}")
         table.select(*FACT_COLUMNS).write.mode("errorifexists").partitionBy("sale_year", "sale_month").parquet(path)
-        rejected = rejected_rows(raw)
+        rejected = rejected_rows(raw, versions)
         rejected.write.mode("append").parquet(os.path.join(self.root, "rejects", f"v={version:08d}"))
         if batches is not None:
             batches.select(*BATCH_LOG.fieldNames()).coalesce(1).write.mode("overwrite").parquet(
@@ -124,14 +125,21 @@ class FactSalesStore:
         if last_batch is None:
             return None
         last = self.last_commit()
-        if last is None:
-            table = replay_fact_sales(todo)
-            batches = load_log(todo)
-        else:
-            table = apply_batches(self.table(), todo).drop("_was_stored", "_arrived")
-            batches = None
-        version = (last or {"version": 0})["version"] + 1
-        return self._commit(version, table, todo, last_batch, "replay", batches)
+        # The per-(sale, batch) resolution feeds the table, the rejects and the
+        # batch log; it is kept on local disk for the three writes (lost blocks
+        # are recomputed) instead of shuffling the extract three times.
+        versions = batch_versions(todo).persist(StorageLevel.DISK_ONLY)
+        try:
+            if last is None:
+                table = replay_fact_sales(todo, versions=versions)
+                batches = load_log(todo, versions=versions)
+            else:
+                table = apply_batches(self.table(), todo).drop("_was_stored", "_arrived")
+                batches = None
+            version = (last or {"version": 0})["version"] + 1
+            return self._commit(version, table, todo, last_batch, "replay", batches, versions)
+        finally:
+            versions.unpersist()
 
     def apply_batch(self, batch_raw: DataFrame, batch_at: _dt.datetime, processed_at: _dt.datetime) -> dict:
         """Apply one extract batch (all rows with ``extracted_at = batch_at``) and commit it.

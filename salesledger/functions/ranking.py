@@ -1,8 +1,8 @@
-"""Shares, ranks, top-n and leaders over already-aggregated rows.
+"""Totals, ranks and top-n over already-aggregated rows.
 
-The windows here have no partition key, so Spark moves every row into one
-task. They are only ever applied to grouped or limited results, whose size is
-the number of groups, never to row-level data.
+A window without a partition key moves every row into one task, so these are
+only ever applied to grouped or limited results, whose size is the number of
+groups, never to row-level data.
 """
 
 from __future__ import annotations
@@ -12,20 +12,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesledger.functions.money import share_pct
-
 
 def grand_total(measure: str, *partition: str) -> Column:
     """Sum of ``measure`` over all rows of the (grouped) frame, or per ``partition``."""
     return F.sum(measure).over(Window.partitionBy(*partition))
 
 
-def with_share(grouped: DataFrame, measure: str, name: str, digits: int = 2, partition: Sequence[str] = ()) -> DataFrame:
-    """Add ``name`` = 100 × measure ÷ its total over the frame (or within ``partition``)."""
-    totals = grouped.withColumn("_total", grand_total(measure, *partition))
-    return totals.withColumn(name, share_pct(F.col(measure), F.col("_total"), digits)).drop("_total")
-
-
 def order_desc(measure: str, *keys: str, nulls_last_keys: bool = True) -> list[Column]:
     """Sort on a measure, highest first; ties by the keys ascending, null keys last."""
     tie = [F.col(k).asc_nulls_last() if nulls_last_keys else F.col(k).asc() for k in keys]
@@ -41,8 +33,3 @@ def top_n(df: DataFrame, order: Sequence[Column], n: int | None) -> DataFrame:
     """The first ``n`` rows in ``order`` (all rows when ``n`` is None), planned as a top-k sort."""
     ordered = df.orderBy(*order)
     return ordered if n is None else ordered.limit(n)
-
-
-def leader(df: DataFrame, key: str, measure: str) -> Column:
-    """Aggregate giving the non-null ``key`` with the greatest ``measure``; ties to the smallest key."""
-    return F.min_by(F.col(key), F.struct(-F.col(measure), F.col(key)))

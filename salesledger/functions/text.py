@@ -9,13 +9,8 @@ from pyspark.sql import functions as F
 _SEPARATOR = r"([^\p{L}\p{N} ])"
 
 
-def trim_spaces(c: Column) -> Column:
-    """Remove leading and trailing spaces only; tabs and other white space stay."""
-    return F.trim(c)
-
-
 def clean_id(c: Column) -> Column:
-    """Trim spaces and upper-case an identifier."""
+    """Trim spaces (only spaces; tabs stay) and upper-case an identifier."""
     return F.upper(F.trim(c))
 
 

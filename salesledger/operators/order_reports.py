@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesledger.functions.money import exact_mean, half_up, half_up_quotient, share_pct
-from salesledger.functions.ranking import grand_total, order_desc, with_rank
+from salesledger.functions.ranking import grand_total, order_desc, top_n, with_rank
 from salesledger.operators.order_facts import COMPLETED, RETURNED, with_status
 
 
@@ -89,7 +89,7 @@ def product_performance(items: DataFrame) -> DataFrame:
 def top_products(items: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` products with the highest completed net revenue, ranked."""
     order = [F.col("Net_Revenue").desc(), F.col("product_id").asc(), F.col("category").asc_nulls_last()]
-    top = product_performance(items).orderBy(*order).limit(n)
+    top = top_n(product_performance(items), order, n)
     return with_rank(top, order).orderBy("rank")
 
 
@@ -114,7 +114,7 @@ def salesperson_performance(fact_orders: DataFrame) -> DataFrame:
 def top_salespersons(fact_orders: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` salesperson names with the highest completed net revenue, ranked."""
     order = order_desc("Net_Revenue", "salesperson_name")
-    top = salesperson_performance(fact_orders).orderBy(*order).limit(n)
+    top = top_n(salesperson_performance(fact_orders), order, n)
     return with_rank(top, order).orderBy("rank")
 
 

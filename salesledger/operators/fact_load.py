@@ -162,14 +162,41 @@ def merge_into(fact: DataFrame, incoming: DataFrame) -> DataFrame:
     )
 
 
-def apply_batches(fact: DataFrame, raw: DataFrame, run_time: Callable[[Column], Column] = batch_run_time) -> DataFrame:
+def merge_small_into(fact: DataFrame, incoming: DataFrame) -> DataFrame:
+    """``merge_into`` for an incoming set small enough to broadcast (the caller checks its size).
+
+    The stored table is never shuffled: it is split against the broadcast
+    incoming rows into untouched rows, which pass through as they are, and
+    matched rows, which take the incoming net revenue and processing time;
+    incoming ids that matched nothing are inserted whole.
+    """
+    arriving = F.broadcast(incoming.select(*FACT_COLUMNS))
+    updates = F.broadcast(incoming.select(KEY, *[F.col(c).alias(f"_in_{c}") for c in UPDATED_ON_MATCH]))
+    untouched = fact.join(arriving.select(KEY), KEY, "left_anti")
+    matched = fact.join(updates, KEY, "inner").select(
+        *[F.col(f"_in_{c}").alias(c) if c in UPDATED_ON_MATCH else F.col(c) for c in FACT_COLUMNS]
+    )
+    inserted = arriving.join(matched.select(KEY), KEY, "left_anti")
+    flag = {"_was_stored": True, "_arrived": False}
+    return (
+        untouched.select(*FACT_COLUMNS, *[F.lit(v).alias(k) for k, v in flag.items()])
+        .unionByName(matched.select(*FACT_COLUMNS, F.lit(True).alias("_was_stored"), F.lit(True).alias("_arrived")))
+        .unionByName(inserted.select(*FACT_COLUMNS, F.lit(False).alias("_was_stored"), F.lit(True).alias("_arrived")))
+    )
+
+
+def apply_batches(fact: DataFrame, raw: DataFrame, run_time: Callable[[Column], Column] = batch_run_time,
+                  broadcast_incoming: bool = False) -> DataFrame:
     """The stored table after applying every batch of ``raw`` in order.
 
     The batches' own outcome is resolved first, as in ``replay_fact_sales``,
-    then merged with the stored table in one join. The result carries the
-    flags ``_was_stored`` and ``_arrived`` for counting inserts and updates.
+    then merged with the stored table in one join, or without shuffling the
+    table when ``broadcast_incoming`` says the resolved batch is small. The
+    result carries the flags ``_was_stored`` and ``_arrived`` for counting
+    inserts and updates.
     """
-    return merge_into(fact, replay_fact_sales(raw, run_time))
+    incoming = replay_fact_sales(raw, run_time)
+    return merge_small_into(fact, incoming) if broadcast_incoming else merge_into(fact, incoming)
 
 
 def batch_outcome(merged: DataFrame, raw: DataFrame) -> DataFrame:

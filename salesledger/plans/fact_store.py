@@ -42,6 +42,9 @@ BATCH_LOG = T.StructType([
 class FactSalesStore:
     spark: SparkSession
     root: str
+    # A batch with at most this many extract rows is broadcast into the merge,
+    # so the stored table is not shuffled; larger batches use a shuffled join.
+    broadcast_rows: int = 2_000_000
 
     # -- layout --------------------------------------------------------------
     def _versions(self) -> str:
@@ -159,7 +162,8 @@ class FactSalesStore:
             F.coalesce(F.sum("net_revenue_ghs"), F.lit(0.0)).alias("net_revenue_ghs"),
             F.coalesce(F.sum("gross_profit_ghs"), F.lit(0.0)).alias("gross_profit_ghs"),
         ).first().asDict()
-        merged = apply_batches(self.table(), batch_raw, lambda _batch: at)
+        small = metrics["rows_read"] <= self.broadcast_rows
+        merged = apply_batches(self.table(), batch_raw, lambda _batch: at, broadcast_incoming=small)
         version = (self.last_commit() or {"version": 0})["version"] + 1
         previous = self.last_batch()
         last = max(previous, batch_at) if previous else batch_at

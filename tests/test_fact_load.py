@@ -1,4 +1,5 @@
 import datetime as dt
+import os
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -85,3 +86,14 @@ def test_catch_up_resumes_after_the_last_commit(spark, scratch_dir):
     replay = replay_fact_sales(raw)
     assert store.table().exceptAll(replay).count() == 0 and replay.exceptAll(store.table()).count() == 0
     assert store.catch_up(raw) is None
+
+
+def test_broadcast_and_shuffled_merges_agree(spark, scratch_dir):
+    raw = frame(spark, _rows())
+    results = []
+    for limit in (0, 10**9):
+        store = FactSalesStore(spark, os.path.join(scratch_dir, str(limit)), broadcast_rows=limit)
+        for batch in (BATCH_1, BATCH_2, BATCH_3):
+            store.apply_batch(raw.where(F.col("extracted_at") == batch), batch, batch)
+        results.append(store.table())
+    assert results[0].exceptAll(results[1]).count() == 0 and results[1].exceptAll(results[0]).count() == 0

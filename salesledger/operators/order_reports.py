@@ -141,10 +141,10 @@ def payment_methods(fact_orders: DataFrame) -> DataFrame:
     grouped = with_status(fact_orders, COMPLETED).groupBy("payment_method").agg(
         F.count("*").alias("Orders"), F.round(F.coalesce(F.sum("total_net"), F.lit(0)), 2).alias("_net"),
     )
-    out = grouped.select(
+    out = grouped.withColumn("_all", grand_total("_net")).select(
         "payment_method", "Orders",
         F.col("_net").cast("double").alias("Net_Revenue"),
-        share_pct(F.col("_net"), grand_total("_net"), 1).alias("Revenue_pct"),
+        share_pct(F.col("_net"), F.col("_all"), 1).alias("Revenue_pct"),
     )
     return out.orderBy(*order_desc("Net_Revenue", "payment_method"))
 
@@ -205,11 +205,11 @@ def order_category_revenue(items: DataFrame) -> DataFrame:
         F.coalesce(F.sum("net_revenue"), F.lit(0)).alias("_net"),
         F.coalesce(F.sum("gross_profit"), F.lit(0)).cast("double").alias("gross_profit"),
     )
-    return grouped.select(
+    return grouped.withColumn("_all", grand_total("_net")).select(
         "category", "lines", "units",
         F.col("_net").cast("double").alias("net_revenue"),
         "gross_profit",
-        share_pct(F.col("_net"), grand_total("_net"), 1).alias("revenue_share_pct"),
+        share_pct(F.col("_net"), F.col("_all"), 1).alias("revenue_share_pct"),
     ).orderBy(F.col("net_revenue").desc(), F.col("category").asc_nulls_last())
 
 

@@ -58,11 +58,10 @@ def reply_paths(nodes: DataFrame, per_tree: int) -> DataFrame:
     while jumps[-1].where("up IS NOT NULL").limit(1).count() and 2 ** (len(jumps) - 1) <= largest:
         far = jumps[-1].select("tree_id", F.col("node_id").alias("up"), F.col("up").alias("up2"),
                                F.col("total").alias("total2"), F.col("steps").alias("steps2"))
-        jumps.append(_stored(jumps[-1].join(far, ["tree_id", "up"], "left").select(
-            "tree_id", "node_id", F.col("up2").alias("up"),
-            (F.col("total") + F.coalesce("total2", F.lit(0.0))).alias("total"),
-            (F.col("steps") + F.coalesce("steps2", F.lit(0))).alias("steps"),
-        ), f"jump{len(jumps)}"))
+        higher = jumps[-1].where("up IS NOT NULL").join(far, ["tree_id", "up"]).select(
+            "tree_id", "node_id", F.col("up2").alias("up"), (F.col("total") + F.col("total2")).alias("total"),
+            (F.col("steps") + F.col("steps2")).alias("steps"))
+        jumps.append(_stored(jumps[-1].where("up IS NULL").union(higher), f"jump{len(jumps)}"))
     answered = jumps[0].where("up IS NOT NULL").select("tree_id", F.col("up").alias("node_id")).distinct()
     best = Window.partitionBy("tree_id").orderBy(F.desc(F.col("total") / F.col("steps")), "node_id")
     leaves = jumps[-1].where("up IS NULL").join(answered, ["tree_id", "node_id"], "left_anti")

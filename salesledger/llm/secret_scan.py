@@ -176,6 +176,10 @@ def redact_secrets(docs: DataFrame, mask: str = "[REDACTED]") -> DataFrame:
     return found.withColumn("text", F.when(F.size("secrets") > 0, masked).otherwise(text)).select(docs.columns)
 
 
+def _number_of(kind: str) -> Column:
+    return F.size(F.filter("secrets", lambda span: span["kind"] == kind))
+
+
 def _listed(spans: Column) -> Column:
     line = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
     return F.array_join(line, ",")
@@ -185,10 +189,7 @@ def document_secrets_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets found in each document: counts and a digest for the basic kinds, and all spans."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     found = find_secrets(docs).select("doc_id", "secrets")
-    counts = [
-        F.size(F.filter("secrets", lambda s, k=rule.kind: s["kind"] == k)).cast("bigint").alias(f"n_{rule.kind}")
-        for rule in BASE_RULES
-    ]
+    counts = [_number_of(rule.kind).cast("bigint").alias(f"n_{rule.kind}") for rule in BASE_RULES]
     basic = F.filter("secrets", lambda s: s["rank"] < len(BASE_RULES))
     return found.select("doc_id", *counts, F.sha2(_listed(basic), 256).alias("base_sha256"),
                         _listed(F.col("secrets")).alias("spans"))

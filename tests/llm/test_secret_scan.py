@@ -1,6 +1,7 @@
+import hashlib
 import re
 
-from salesledger.llm.secret_scan import BASE_RULES, SECRET_RULES, find_secrets, mandatory_strings, redact_secrets
+from salesledger.llm.secret_scan import BASE_RULES, SECRET_RULES, document_secrets_job, find_secrets, mandatory_strings, redact_secrets
 
 # All credentials below are made up for the tests.
 KEY = "AKIA" + "ABCD1234EFGH5678"
@@ -44,3 +45,14 @@ def test_redaction_keeps_the_rest(spark):
                                  "doc_id bigint, text string, lang string")
     rows = {r.doc_id: r.text for r in redact_secrets(docs).collect()}
     assert rows == {1: "a [REDACTED], b", 2: None, 3: "plain é"}
+
+
+def test_report_counts_and_lists_the_spans(spark, scratch_dir):
+    docs = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id bigint, text string")
+    docs.write.parquet(f"{scratch_dir}/documents.parquet")
+    for row in document_secrets_job(spark, scratch_dir).collect():
+        spans = brute_force(TEXTS[row.doc_id])
+        basic = ",".join(f"{kind}:{start}:{end}" for start, rank, end, kind in spans if rank < 3)
+        assert row.base_sha256 == hashlib.sha256(basic.encode()).hexdigest()
+        assert [row.n_assign, row.n_access, row.n_hex] == [sum(s[1] == rank for s in spans) for rank in range(3)]
+        assert row.spans == ",".join(f"{kind}:{start}:{end}" for start, _, end, kind in spans)

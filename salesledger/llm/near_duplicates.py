@@ -98,9 +98,11 @@ def _postings(docs: DataFrame, width: int, buckets: int, common: np.ndarray) ->
             holders = np.repeat(np.arange(len(held), dtype=U32), sizes)
             shingles = np.concatenate(list(held.values()))
             known = np.isin(shingles, common)
-            bucket = np.where(known, mixed(classes)[holders], shingles) % np.uint64(buckets)
-            order = np.argsort(bucket, kind="stable")
-            ends = np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=np.uint64))
+            bucket = (shingles % np.uint64(buckets)).astype(np.int32)
+            bucket[known] = (mixed(classes)[holders[known]] % np.uint64(buckets)).astype(np.int32)
+            order = np.argsort(bucket, kind="stable").astype(np.int32)
+            ends = np.concatenate([[0], np.cumsum(np.bincount(bucket, minlength=buckets))])
+            del known, bucket
             rows = {name: [] for name in POSTING}
             for b in range(buckets):
                 mine = order[ends[b] : ends[b + 1]]

@@ -93,20 +93,28 @@ def replay_fact_sales(raw: DataFrame, run_time: Callable[[Column], Column] = bat
 
 
 def load_log(raw: DataFrame, run_time: Callable[[Column], Column] = batch_run_time,
-             versions: DataFrame | None = None) -> DataFrame:
+             versions: DataFrame | None = None, stored: DataFrame | None = None) -> DataFrame:
     """Per batch: rows read, ids inserted, updated and rejected, and the batch's net and profit.
 
+    An id in ``stored``, the table before these batches, counts as updated from its first batch on.
+
     Net and profit are sums over the batch's enriched rows as read, repeats
     included, so they are the figures observed on the rows being written.
     """
     versions = batch_versions(raw) if versions is None else versions
     first_applied = F.min(F.when(~F.col("rejected"), F.col(BATCH))).over(Window.partitionBy(KEY))
+    if stored is None:
+        versions = versions.withColumn("_known", F.lit(False))
+    else:
+        known = stored.select(KEY, F.lit(True).alias("_known"))
+        versions = versions.join(known, KEY, "left").withColumn("_known", F.coalesce("_known", F.lit(False)))
+    is_new = ~F.col("_known") & (F.col(BATCH) == F.col("_first"))
     outcomes = (
         versions.withColumn("_first", first_applied)
         .groupBy(BATCH)
         .agg(
-            F.count_if(~F.col("rejected") & (F.col(BATCH) == F.col("_first"))).alias("inserted"),
-            F.count_if(~F.col("rejected") & (F.col(BATCH) > F.col("_first"))).alias("updated"),
+            F.count_if(~F.col("rejected") & is_new).alias("inserted"),
+            F.count_if(~F.col("rejected") & ~is_new).alias("updated"),
             F.count_if(F.col("rejected")).alias("rejected"),
         )
     )
@@ -162,41 +170,16 @@ def merge_into(fact: DataFrame, incoming: DataFrame) -> DataFrame:
     )
 
 
-def merge_small_into(fact: DataFrame, incoming: DataFrame) -> DataFrame:
-    """``merge_into`` for an incoming set small enough to broadcast (the caller checks its size).
-
-    The stored table is never shuffled: it is split against the broadcast
-    incoming rows into untouched rows, which pass through as they are, and
-    matched rows, which take the incoming net revenue and processing time;
-    incoming ids that matched nothing are inserted whole.
-    """
-    arriving = F.broadcast(incoming.select(*FACT_COLUMNS))
-    updates = F.broadcast(incoming.select(KEY, *[F.col(c).alias(f"_in_{c}") for c in UPDATED_ON_MATCH]))
-    untouched = fact.join(arriving.select(KEY), KEY, "left_anti")
-    matched = fact.join(updates, KEY, "inner").select(
-        *[F.col(f"_in_{c}").alias(c) if c in UPDATED_ON_MATCH else F.col(c) for c in FACT_COLUMNS]
-    )
-    inserted = arriving.join(matched.select(KEY), KEY, "left_anti")
-    flag = {"_was_stored": True, "_arrived": False}
-    return (
-        untouched.select(*FACT_COLUMNS, *[F.lit(v).alias(k) for k, v in flag.items()])
-        .unionByName(matched.select(*FACT_COLUMNS, F.lit(True).alias("_was_stored"), F.lit(True).alias("_arrived")))
-        .unionByName(inserted.select(*FACT_COLUMNS, F.lit(False).alias("_was_stored"), F.lit(True).alias("_arrived")))
-    )
-
-
-def apply_batches(fact: DataFrame, raw: DataFrame, run_time: Callable[[Column], Column] = batch_run_time,
-                  broadcast_incoming: bool = False) -> DataFrame:
+def apply_batches(fact: DataFrame, raw: DataFrame,
+                  run_time: Callable[[Column], Column] = batch_run_time) -> DataFrame:
     """The stored table after applying every batch of ``raw`` in order.
 
     The batches' own outcome is resolved first, as in ``replay_fact_sales``,
-    then merged with the stored table in one join, or without shuffling the
-    table when ``broadcast_incoming`` says the resolved batch is small. The
-    result carries the flags ``_was_stored`` and ``_arrived`` for counting
+    then merged with the stored table in one join, whose strategy Spark picks.
+    The result carries the flags ``_was_stored`` and ``_arrived`` for counting
     inserts and updates.
     """
-    incoming = replay_fact_sales(raw, run_time)
-    return merge_small_into(fact, incoming) if broadcast_incoming else merge_into(fact, incoming)
+    return merge_into(fact, replay_fact_sales(raw, run_time))
 
 
 def batch_outcome(merged: DataFrame, raw: DataFrame) -> DataFrame:

@@ -42,26 +42,19 @@ def order_features(fact_orders: DataFrame, fact_items: DataFrame) -> DataFrame:
 
 
 def risk_model() -> Pipeline:
-    """Class-weighted logistic regression over one-hot payment and region plus basket measures."""
+    """Logistic regression over one-hot payment and region plus basket measures."""
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in CATEGORICAL]
     encoder = OneHotEncoder(inputCols=[f"{c}_i" for c in CATEGORICAL], outputCols=[f"{c}_v" for c in CATEGORICAL],
                             handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[*NUMERIC, *[f"{c}_v" for c in CATEGORICAL]], outputCol="features")
-    classifier = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight",
-                                    maxIter=50, regParam=0.01)
+    classifier = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
     return Pipeline(stages=[*indexers, encoder, assembler, classifier])
 
 
-def with_class_weights(training: DataFrame) -> DataFrame:
-    """Weight each class by the other's share, so rare returns count as much as common completions."""
-    share = training.agg(F.avg("label")).first()[0] or 0.0
-    return training.withColumn("weight", F.when(F.col("label") == 1.0, 1.0 - share).otherwise(share))
-
-
 def return_risk_scores(fact_orders: DataFrame, fact_items: DataFrame) -> DataFrame:
     """Each open order's probability of being returned, learned from completed and returned orders."""
     features = materialize(order_features(fact_orders, fact_items))
-    training = with_class_weights(features.where(F.col("label").isNotNull()))
+    training = features.where(F.col("label").isNotNull())
     model = risk_model().fit(training)
     scored = model.transform(features.where("is_open"))
     return scored.select(

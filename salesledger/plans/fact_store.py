@@ -42,9 +42,8 @@ BATCH_LOG = T.StructType([
 class FactSalesStore:
     spark: SparkSession
     root: str
-    # A batch with at most this many extract rows is broadcast into the merge,
-    # so the stored table is not shuffled; larger batches use a shuffled join.
-    broadcast_rows: int = 2_000_000
+    # A month's sales are written in at most this many files.
+    files_per_month: int = 8
 
     # -- layout --------------------------------------------------------------
     def _versions(self) -> str:
@@ -95,11 +94,13 @@ class FactSalesStore:
     def _commit(self, version: int, table: DataFrame, raw: DataFrame, last_batch, kind: str,
                 batches: DataFrame | None = None, versions: DataFrame | None = None) -> dict:
         path = os.path.join(self._versions(), f"v={version:08d}")
-        table.select(*FACT_COLUMNS).write.mode("errorifexists").partitionBy("sale_year", "sale_month").parquet(path)
+        part = F.pmod(F.xxhash64(KEY), F.lit(self.files_per_month))
+        dealt = table.select(*FACT_COLUMNS).repartition("sale_year", "sale_month", part)
+        dealt.write.mode("errorifexists").partitionBy("sale_year", "sale_month").parquet(path)
         rejected = rejected_rows(raw, versions)
         rejected.write.mode("append").parquet(os.path.join(self.root, "rejects", f"v={version:08d}"))
         if batches is not None:
-            batches.select(*BATCH_LOG.fieldNames()).coalesce(1).write.mode("overwrite").parquet(
+            batches.select(*BATCH_LOG.fieldNames()).repartition(1).write.mode("overwrite").parquet(
                 os.path.join(self.root, "batches", f"v={version:08d}"))
         record = {
             "version": version,
@@ -138,7 +139,7 @@ class FactSalesStore:
                 batches = load_log(todo, versions=versions)
             else:
                 table = apply_batches(self.table(), todo).drop("_was_stored", "_arrived")
-                batches = None
+                batches = load_log(todo, versions=versions, stored=self.table())
             version = (last or {"version": 0})["version"] + 1
             return self._commit(version, table, todo, last_batch, "replay", batches, versions)
         finally:
@@ -162,8 +163,7 @@ class FactSalesStore:
             F.coalesce(F.sum("net_revenue_ghs"), F.lit(0.0)).alias("net_revenue_ghs"),
             F.coalesce(F.sum("gross_profit_ghs"), F.lit(0.0)).alias("gross_profit_ghs"),
         ).first().asDict()
-        small = metrics["rows_read"] <= self.broadcast_rows
-        merged = apply_batches(self.table(), batch_raw, lambda _batch: at, broadcast_incoming=small)
+        merged = apply_batches(self.table(), batch_raw, lambda _batch: at)
         version = (self.last_commit() or {"version": 0})["version"] + 1
         previous = self.last_batch()
         last = max(previous, batch_at) if previous else batch_at

@@ -20,7 +20,7 @@ from salesledger.operators.order_facts import build_fact_items, build_fact_order
 from salesledger.session import work_folder
 from salesledger.sources.order_model import OrderModel, read_order_model, read_order_tables, read_report
 from salesledger.sources.schemas import FACT_ITEMS, FACT_ORDERS
-from salesledger.sources.snapshots import CSV_OPTIONS, read_latest_snapshot, write_snapshot
+from salesledger.sources.snapshots import CSV_OPTIONS, CSV_READ_OPTIONS, read_latest_snapshot, write_snapshot
 
 log = logging.getLogger(__name__)
 
@@ -67,7 +67,7 @@ def write_reports(orders: DataFrame, items: DataFrame | None, out_dir: str) -> D
         target = os.path.join(out_dir, name)
         writer = frame if name == "returns_analysis" else frame.coalesce(1)
         writer.write.mode("overwrite").options(**CSV_OPTIONS).csv(target)
-        rows = spark.read.options(**CSV_OPTIONS).csv(target).count()
+        rows = spark.read.options(**CSV_OPTIONS, **CSV_READ_OPTIONS).csv(target).count()
         counts.append((name, rows))
         log.info("report %s: %d rows", name, rows)
     summary = R.executive_summary(orders).first()

@@ -20,12 +20,17 @@ from salesledger.sources import fs
 STAMP_FORMAT = "%Y%m%d_%H%M%S"
 CSV_OPTIONS = {
     "header": "true",
+    "escape": '"',
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
     "dateFormat": "yyyy-MM-dd",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# Nulls are written as nothing and empty text as a quoted nothing. No text equals
+# this null mark, so reading keeps the two apart; texts may hold line breaks.
+CSV_READ_OPTIONS = {"multiLine": "true", "emptyValue": "", "nullValue": "\u0000"}
+
 
 def snapshot_name(prefix: str, stamp: _dt.datetime) -> str:
     return f"{prefix}_{stamp.strftime(STAMP_FORMAT)}.csv"
@@ -62,4 +67,4 @@ def read_latest_snapshot(spark: SparkSession, folder: str, prefix: str, schema:
         if required:
             raise FileNotFoundError(f"no {prefix}_YYYYMMDD_HHMMSS.csv snapshot in {folder}")
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+    return spark.read.schema(schema).options(**CSV_OPTIONS, **CSV_READ_OPTIONS).csv(path)

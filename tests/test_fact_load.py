@@ -88,12 +88,21 @@ def test_catch_up_resumes_after_the_last_commit(spark, scratch_dir):
     assert store.catch_up(raw) is None
 
 
-def test_broadcast_and_shuffled_merges_agree(spark, scratch_dir):
+def test_batches_applied_one_at_a_time_equal_the_replay(spark, scratch_dir):
     raw = frame(spark, _rows())
-    results = []
-    for limit in (0, 10**9):
-        store = FactSalesStore(spark, os.path.join(scratch_dir, str(limit)), broadcast_rows=limit)
-        for batch in (BATCH_1, BATCH_2, BATCH_3):
-            store.apply_batch(raw.where(F.col("extracted_at") == batch), batch, batch)
-        results.append(store.table())
-    assert results[0].exceptAll(results[1]).count() == 0 and results[1].exceptAll(results[0]).count() == 0
+    store = FactSalesStore(spark, scratch_dir)
+    for batch in (BATCH_1, BATCH_2, BATCH_3):
+        store.apply_batch(raw.where(F.col("extracted_at") == batch), batch, batch)
+    assert store.batch_log().count() == 3
+    columns = [c for c in store.table().columns if c != "processed_at"]
+    applied, replay = store.table().select(columns), replay_fact_sales(raw).select(columns)
+    assert applied.exceptAll(replay).count() == 0 and replay.exceptAll(applied).count() == 0
+
+
+def test_resumed_load_logs_its_batches(spark, scratch_dir):
+    raw = frame(spark, _rows())
+    whole, resumed = (FactSalesStore(spark, os.path.join(scratch_dir, name)) for name in ("whole", "resumed"))
+    whole.catch_up(raw)
+    resumed.catch_up(raw.where(F.col("extracted_at") <= BATCH_1))
+    resumed.catch_up(raw)
+    assert sorted(resumed.batch_log().collect()) == sorted(whole.batch_log().collect())

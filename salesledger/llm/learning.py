@@ -19,10 +19,14 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int, max_byte
     ``docs`` has doc_id and text, ``labels`` has doc_id and label; documents over ``max_bytes`` are not
     chosen. Ids are picked before any text is read, and the ids that are sent to the scan are as few as the sample.
     """
-    order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
+    labels = labels.where("doc_id IS NOT NULL AND label IS NOT NULL").distinct()
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30))
+    order = Window.partitionBy("label").orderBy(place, "doc_id")
+    # About three times the sample is ranked, however many rows a label has.
     chosen = (
-        labels.where("doc_id IS NOT NULL AND label IS NOT NULL").distinct()
-        .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= per_label).drop("rank")
+        labels.join(F.broadcast(labels.groupBy("label").agg(F.count("*").alias("of"))), "label")
+        .where(place.cast("double") * F.col("of") < 3.0 * per_label * (1 << 30))
+        .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= per_label).select("doc_id", "label")
     )
     texts = docs.where(F.octet_length("text") <= max_bytes).join(F.broadcast(chosen), "doc_id")
     return sorted(tuple(row) for row in texts.select("text", "label").collect())

@@ -10,8 +10,7 @@ which take the batch's values (an incoming null net included).
 Because the rules only ever read the first and the last applied batch of an
 id, the table after any number of batches is one aggregation per id: the
 replay below needs no loop over batches and a single shuffle on
-``transaction_id``. ``apply_batch`` is the same rule for one new batch against
-a stored table.
+``transaction_id``. ``merge_into`` then applies that outcome to a stored table.
 """
 
 from __future__ import annotations
@@ -170,33 +169,6 @@ def merge_into(fact: DataFrame, incoming: DataFrame) -> DataFrame:
     )
 
 
-def apply_batches(fact: DataFrame, raw: DataFrame,
-                  run_time: Callable[[Column], Column] = batch_run_time) -> DataFrame:
-    """The stored table after applying every batch of ``raw`` in order.
-
-    The batches' own outcome is resolved first, as in ``replay_fact_sales``,
-    then merged with the stored table in one join, whose strategy Spark picks.
-    The result carries the flags ``_was_stored`` and ``_arrived`` for counting
-    inserts and updates.
-    """
-    return merge_into(fact, replay_fact_sales(raw, run_time))
-
-
-def batch_outcome(merged: DataFrame, raw: DataFrame) -> DataFrame:
-    """Inserted, updated and rejected id counts of a merge, as one row."""
-    applied = merged.where("_arrived").select(
-        F.when(~F.col("_was_stored"), 1).otherwise(0).alias("inserted"),
-        F.when(F.col("_was_stored"), 1).otherwise(0).alias("updated"),
-        F.lit(0).alias("rejected"),
-    )
-    refused = batch_versions(raw).where("rejected").select(
-        F.lit(0).alias("inserted"), F.lit(0).alias("updated"), F.lit(1).alias("rejected")
-    )
-    return applied.unionByName(refused).agg(
-        *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in ("inserted", "updated", "rejected")]
-    )
-
-
 def _sql_fact_ctes() -> str:
     from salesledger.operators.enrich import RAW_TRANSACTIONS_SQL, _sql_enriched
 

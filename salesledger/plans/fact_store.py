@@ -1,11 +1,11 @@
-"""The sales fact table as committed snapshots, loaded batch by batch or by replay.
+"""The sales fact table as committed month folders, loaded batch by batch or by replay.
 
 Plain Parquet has no ``MERGE`` and a table cannot be overwritten while it is
-read, so each load writes a complete new snapshot folder (partitioned by
-``sale_year`` and ``sale_month``) and then a small commit record naming the
-snapshot and the last batch it contains. Readers take the newest committed
-snapshot, so a load that stops half-way leaves the table as it was, and the
-next load resumes at the first batch after the last commit.
+read. So a load writes the months that it changes to a new folder, and then a
+small commit record that names the folder now holding each month. Readers
+follow the newest record: untouched months keep their files, a load that stops
+half-way leaves the table as it was, and the next load resumes at the first
+batch after the last commit.
 """
 
 from __future__ import annotations
@@ -14,19 +14,22 @@ import datetime as _dt
 import json
 import logging
 import os
+import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesledger.operators.enrich import FACT_COLUMNS
 from salesledger.operators.fact_load import (
-    BATCH, KEY, apply_batches, batch_versions, load_log, load_metrics, rejected_rows, replay_fact_sales,
+    BATCH, KEY, batch_run_time, batch_versions, load_log, merge_into, rejected_rows, replay_fact_sales,
 )
 from salesledger.sources import fs
 from salesledger.sources.schemas import FACT_SALES, TRANSACTIONS_RAW
+from salesledger.sources.warehouse import WarehouseUnavailable
 
 log = logging.getLogger(__name__)
 
@@ -42,20 +45,21 @@ BATCH_LOG = T.StructType([
 class FactSalesStore:
     spark: SparkSession
     root: str
-    # A month's sales are written in at most this many files.
-    files_per_month: int = 8
 
     # -- layout --------------------------------------------------------------
-    def _versions(self) -> str:
-        return os.path.join(self.root, "versions")
-
     def _commits(self) -> str:
         return os.path.join(self.root, "_commits")
 
+    def _folder(self, kind: str, load: str = "") -> str:
+        return os.path.join(self.root, kind, load) if load else os.path.join(self.root, kind)
+
     def commits(self) -> list[dict]:
         """Commit records, oldest first."""
-        names = [n for n in fs.list_names(self.spark, self._commits(), directories=False) if n.endswith(".json")]
-        return [json.loads(fs.read_text(self.spark, os.path.join(self._commits(), n))) for n in names]
+        try:
+            names = fs.list_names(self.spark, self._commits(), directories=False)
+        except Py4JJavaError as error:
+            raise WarehouseUnavailable(f"cannot list {self.root}: {error.java_exception}") from error
+        return [json.loads(fs.read_text(self.spark, os.path.join(self._commits(), n))) for n in names if n.endswith(".json")]
 
     def last_commit(self) -> dict | None:
         records = self.commits()
@@ -66,57 +70,83 @@ class FactSalesStore:
         return _dt.datetime.fromisoformat(last["last_batch"]) if last and last.get("last_batch") else None
 
     # -- reads ---------------------------------------------------------------
-    def table(self) -> DataFrame:
-        """The newest committed snapshot (empty before the first load)."""
-        last = self.last_commit()
-        if last is None:
+    def _read_months(self, months: dict[str, str]) -> DataFrame:
+        if not months:
             return self.spark.createDataFrame([], FACT_SALES)
-        return self.spark.read.schema(FACT_SALES).parquet(last["path"]).select(*FACT_COLUMNS)
+        base = self._folder("sales")
+        paths = [os.path.join(base, load, month) for month, load in sorted(months.items())]
+        return self.spark.read.schema(FACT_SALES).option("basePath", base).parquet(*paths).select(*FACT_COLUMNS)
+
+    def table(self) -> DataFrame:
+        """Every sale as of the newest commit (empty before the first load)."""
+        return self._read_months((self.last_commit() or {"months": {}})["months"])
+
+    def _read_loads(self, kind: str, schema: T.StructType) -> DataFrame:
+        paths = [self._folder(kind, c["load"]) for c in self.commits()]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
     def rejects(self) -> DataFrame:
         """Every extract row rejected by a committed load, with its batch."""
-        schema = T.StructType([*TRANSACTIONS_RAW.fields, T.StructField("batch_at", T.TimestampNTZType())])
-        paths = [os.path.join(self.root, "rejects", f"v={c['version']:08d}") for c in self.commits()]
-        paths = [p for p in paths if fs.exists(self.spark, p)]
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self._read_loads("rejects", T.StructType([*TRANSACTIONS_RAW.fields, T.StructField("batch_at", T.TimestampNTZType())]))
 
-    # -- writes --------------------------------------------------------------
     def batch_log(self) -> DataFrame:
         """Per committed batch: rows read, ids inserted, updated and rejected, net revenue and profit."""
-        paths = [os.path.join(self.root, "batches", f"v={c['version']:08d}") for c in self.commits()]
-        paths = [p for p in paths if fs.exists(self.spark, p)]
-        if not paths:
-            return self.spark.createDataFrame([], BATCH_LOG)
-        return self.spark.read.schema(BATCH_LOG).parquet(*paths)
-
-    def _commit(self, version: int, table: DataFrame, raw: DataFrame, last_batch, kind: str,
-                batches: DataFrame | None = None, versions: DataFrame | None = None) -> dict:
-        path = os.path.join(self._versions(), f"v={version:08d}")
-        part = F.pmod(F.xxhash64(KEY), F.lit(self.files_per_month))
-        dealt = table.select(*FACT_COLUMNS).repartition("sale_year", "sale_month", part)
-        dealt.write.mode("errorifexists").partitionBy("sale_year", "sale_month").parquet(path)
-        rejected = rejected_rows(raw, versions)
-        rejected.write.mode("append").parquet(os.path.join(self.root, "rejects", f"v={version:08d}"))
-        if batches is not None:
-            batches.select(*BATCH_LOG.fieldNames()).repartition(1).write.mode("overwrite").parquet(
-                os.path.join(self.root, "batches", f"v={version:08d}"))
+        return self._read_loads("batches", BATCH_LOG)
+
+    def pending(self, raw: DataFrame) -> DataFrame:
+        """Extract rows of batches after the last committed one."""
+        last = self.last_batch()
+        return raw if last is None else raw.where(F.col(BATCH) > F.lit(last).cast("timestamp_ntz"))
+
+    # -- writes --------------------------------------------------------------
+    def _written(self, df: DataFrame, kind: str, load: str) -> DataFrame:
+        path = self._folder(kind, load)
+        df.write.mode("errorifexists").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def _months_of(self, incoming: DataFrame, months: dict[str, str]) -> dict[str, str]:
+        """The stored months that hold a sale of ``incoming`` or will take one; the rest need not be read."""
+        month = F.struct("sale_year", "sale_month").alias("month")
+        known = self._read_months(months).join(incoming.select(KEY), KEY, "left_semi")
+        touched = {
+            "/".join(f"{c}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}" for c, v in r.month.asDict().items())
+            for r in known.select(month).unionByName(incoming.select(month)).distinct().collect()
+        }
+        return {m: load for m, load in months.items() if m in touched}
+
+    def _load(self, raw: DataFrame, last_batch: _dt.datetime, kind: str,
+              run_time: Callable[[Column], Column] = batch_run_time) -> DataFrame:
+        """Apply the batches of ``raw`` in order and commit them together; returns their log rows."""
+        last = self.last_commit() or {"version": 0, "months": {}}
+        version, months = last["version"] + 1, last["months"]
+        load = f"load={version:08d}-{uuid.uuid4().hex[:8]}"
+        # The rows that each batch applies feed the table, the rejects and the log, so they are stored once.
+        versions = self._written(batch_versions(raw), "resolved", load)
+        sales, stored = replay_fact_sales(raw, run_time, versions), None
+        if months:
+            incoming = self._written(sales, "incoming", load)
+            stored = self._read_months(self._months_of(incoming, months))
+            sales = merge_into(stored, incoming).select(*FACT_COLUMNS)
+        # Rebalancing splits a busy month over several files and keeps a quiet one in a single file.
+        sales.hint("rebalance", "sale_year", "sale_month").write.mode("errorifexists").partitionBy(
+            "sale_year", "sale_month").parquet(self._folder("sales", load))
+        self._written(rejected_rows(raw, versions), "rejects", load)
+        batches = load_log(raw, run_time, versions, stored).select(*BATCH_LOG.fieldNames())
+        batches = self._written(batches.repartition(1), "batches", load)
+        written = {f"{year}/{month}": load
+                   for year in fs.list_names(self.spark, self._folder("sales", load), directories=True)
+                   for month in fs.list_names(self.spark, os.path.join(self._folder("sales", load), year), directories=True)}
         record = {
             "version": version,
-            "path": path,
-            "last_batch": last_batch.isoformat() if last_batch else None,
+            "load": load,
+            "months": months | written,
+            "last_batch": last_batch.isoformat(),
             "kind": kind,
             "committed_at": _dt.datetime.now().isoformat(),
         }
         fs.write_text(self.spark, os.path.join(self._commits(), f"{version:08d}.json"), json.dumps(record))
         log.info("fact_sales version %d committed (%s, last batch %s)", version, kind, record["last_batch"])
-        return record
-
-    def pending(self, raw: DataFrame) -> DataFrame:
-        """Extract rows of batches after the last committed one."""
-        last = self.last_batch()
-        return raw if last is None else raw.where(F.col(BATCH) > F.lit(last).cast("timestamp_ntz"))
+        return batches
 
     def catch_up(self, raw: DataFrame) -> dict | None:
         """Apply every pending batch of ``raw`` in one replay and commit them together.
@@ -128,48 +158,19 @@ class FactSalesStore:
         last_batch = todo.agg(F.max(BATCH)).first()[0]
         if last_batch is None:
             return None
-        last = self.last_commit()
-        # The per-(sale, batch) resolution feeds the table, the rejects and the
-        # batch log; it is kept on local disk for the three writes (lost blocks
-        # are recomputed) instead of shuffling the extract three times.
-        versions = batch_versions(todo).persist(StorageLevel.DISK_ONLY)
-        try:
-            if last is None:
-                table = replay_fact_sales(todo, versions=versions)
-                batches = load_log(todo, versions=versions)
-            else:
-                table = apply_batches(self.table(), todo).drop("_was_stored", "_arrived")
-                batches = load_log(todo, versions=versions, stored=self.table())
-            version = (last or {"version": 0})["version"] + 1
-            return self._commit(version, table, todo, last_batch, "replay", batches, versions)
-        finally:
-            versions.unpersist()
+        self._load(todo, last_batch, "replay")
+        return self.last_commit()
 
     def apply_batch(self, batch_raw: DataFrame, batch_at: _dt.datetime, processed_at: _dt.datetime) -> dict:
         """Apply one extract batch (all rows with ``extracted_at = batch_at``) and commit it.
 
         Returns the batch's outcome: rows read, ids inserted, updated and
-        rejected, and the net revenue and profit of its enriched rows.
+        rejected, and the net revenue and profit of its enriched rows; zeros
+        when the batch has no rows.
         """
-        at = F.lit(processed_at).cast("timestamp_ntz")
-        stored_keys = self.table().select(KEY)
-        applied_keys = replay_fact_sales(batch_raw, lambda _batch: at).select(KEY)
-        matched = applied_keys.join(stored_keys.withColumn("_stored", F.lit(True)), KEY, "left")
-        counts = matched.agg(F.count_if(F.col("_stored").isNull()), F.count_if(F.col("_stored"))).first()
-        inserted, updated = int(counts[0]), int(counts[1])
-        rejected = batch_versions(batch_raw).where("rejected").count()
-        metrics = load_metrics(batch_raw, lambda _batch: at).agg(
-            F.coalesce(F.sum("rows"), F.lit(0)).alias("rows_read"),
-            F.coalesce(F.sum("net_revenue_ghs"), F.lit(0.0)).alias("net_revenue_ghs"),
-            F.coalesce(F.sum("gross_profit_ghs"), F.lit(0.0)).alias("gross_profit_ghs"),
-        ).first().asDict()
-        merged = apply_batches(self.table(), batch_raw, lambda _batch: at)
-        version = (self.last_commit() or {"version": 0})["version"] + 1
         previous = self.last_batch()
         last = max(previous, batch_at) if previous else batch_at
-        outcome = {"batch_at": batch_at, **metrics, "inserted": inserted, "updated": updated, "rejected": rejected}
-        row = [(batch_at, int(outcome["rows_read"]), inserted, updated, rejected, float(outcome["net_revenue_ghs"]),
-                float(outcome["gross_profit_ghs"]))]
-        self._commit(version, merged.drop("_was_stored", "_arrived"), batch_raw, last, "batch",
-                     self.spark.createDataFrame(row, BATCH_LOG))
-        return outcome
+        logged = self._load(batch_raw, last, "batch", lambda _batch: F.lit(processed_at).cast("timestamp_ntz")).first()
+        if logged is None:
+            return {"batch_at": batch_at, **dict.fromkeys(BATCH_LOG.fieldNames()[1:], 0)}
+        return logged.asDict()

@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+import logging
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesledger.operators import quality as Q
+from salesledger.operators.staging import stage_sales
 from salesledger.plans import store_sales
 from salesledger.session import work_folder
+from salesledger.sources import fs
 from salesledger.sources.order_model import read_order_tables
 from salesledger.sources.tables import table_path
 
+log = logging.getLogger(__name__)
+
 RAW_REQUIRED = (
     "transaction_id", "timestamp", "customer_id", "product_id", "category", "region", "channel", "payment_method",
     "unit_price_ghs", "quantity", "discount_pct",
@@ -106,6 +113,17 @@ def quality_report(fact: DataFrame, staged: DataFrame) -> DataFrame:
     return Q.with_status(rules)
 
 
+def run_quality_report(fact: DataFrame, folder: str) -> DataFrame:
+    """Store the report in ``folder/report`` and the run's status, ``passed`` or ``failed``, in ``folder/status``."""
+    spark, path = fact.sparkSession, os.path.join(folder, "report")
+    quality_report(fact, stage_sales(fact)).repartition(1).write.mode("errorifexists").parquet(path)
+    report = spark.read.parquet(path).select("target", "check", "column", "violations", "status")
+    failed = report.where("status = 'fail'").count()
+    fs.write_text(spark, os.path.join(folder, "status"), "failed" if failed else "passed")
+    log.log(logging.WARNING if failed else logging.INFO, "quality run: %d rules failed, report in %s", failed, path)
+    return report
+
+
 def quality_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the quality rules over the loaded sales and store the report as a table.
 
@@ -113,7 +131,4 @@ def quality_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     failing rule shows as ``fail`` in the report and leaves the data as it is.
     """
     fact = store_sales.fact_sales(spark, data_dir)
-    report = quality_report(fact, store_sales.staged(spark, data_dir))
-    path = work_folder(spark, "quality_report")
-    report.coalesce(1).write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path).select("target", "check", "column", "violations", "status")
+    return run_quality_report(fact, work_folder(spark, "quality_report"))

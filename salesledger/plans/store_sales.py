@@ -1,21 +1,25 @@
 """Store-sales jobs over a data folder holding ``transactions_raw.parquet``.
 
-Every job starts from the raw extract and builds the same lazy plan: read,
-replay the extract batches into the sales fact, stage, then aggregate. Spark
-sees the whole plan at once, so filters and column pruning reach the scan.
+The extract is loaded into the sales fact table once per version of the
+extract. Marts and analyses then read that stored table, so each scans only its
+own columns and its filters reach the scan.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesledger.operators import extract_summary, marts, sales_analysis
 from salesledger.operators.enrich import enrich_transactions
-from salesledger.operators.fact_load import load_log, load_metrics, replay_fact_sales
+from salesledger.operators.fact_load import load_log, load_metrics
 from salesledger.operators.staging import stage_sales
+from salesledger.plans.fact_store import FactSalesStore
+from salesledger.session import checkpoint_root, work_folder
+from salesledger.sources import fs
 from salesledger.sources.schemas import FACT_SALES
 from salesledger.sources.tables import table_path
 from salesledger.sources.transactions import read_transactions
@@ -33,8 +37,12 @@ def enriched(spark: SparkSession, data_dir: str, processed_at: _dt.datetime = RU
 
 
 def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sales fact after every extract batch, computed as one aggregation per sale."""
-    return replay_fact_sales(raw_transactions(spark, data_dir))
+    """The stored sales fact after every extract batch; loaded first when this version of the extract is new."""
+    extract = fs.content_version(spark, table_path(data_dir, "transactions_raw"))
+    store = FactSalesStore(spark, os.path.join(checkpoint_root(spark), "fact_sales", extract))
+    if store.last_commit() is None:
+        store.catch_up(raw_transactions(spark, data_dir))
+    return store.table()
 
 
 def staged(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,10 +146,8 @@ def fact_schema_columns() -> list[str]:
     return [f.name for f in FACT_SALES.fields]
 
 
-def fact_store(spark: SparkSession, name: str = "fact_sales"):
-    from salesledger.plans.fact_store import FactSalesStore
-    from salesledger.session import work_folder
-
+def fact_store(spark: SparkSession, name: str = "fact_sales") -> FactSalesStore:
+    """A new, empty fact table of its own."""
     return FactSalesStore(spark, work_folder(spark, name))
 
 
@@ -155,7 +161,6 @@ def load_fact_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_mart_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category mart after every batch, stored partitioned by batch and read back."""
     from salesledger.operators.incremental_mart import category_mart_by_batch
-    from salesledger.session import work_folder
 
     path = work_folder(spark, "category_mart_by_batch")
     category_mart_by_batch(raw_transactions(spark, data_dir)).write.mode("errorifexists").parquet(path)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 
@@ -16,6 +18,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def content_version(spark: SparkSession, path: str) -> str:
+    """A short text that changes when the file or folder at ``path`` is replaced, grows or shrinks."""
+    fs, p = _fs(spark, path)
+    size, top = fs.getContentSummary(p), fs.getFileStatus(p)
+    known = (str(fs.makeQualified(p)), size.getLength(), size.getFileCount(), top.getModificationTime())
+    return hashlib.sha256(repr(known).encode()).hexdigest()[:16]
+
+
 def list_names(spark: SparkSession, folder: str, directories: bool | None = None) -> list[str]:
     """Names of the entries of ``folder`` (files, directories or both); empty when it does not exist."""
     fs, p = _fs(spark, folder)

@@ -106,3 +106,19 @@ def test_resumed_load_logs_its_batches(spark, scratch_dir):
     resumed.catch_up(raw.where(F.col("extracted_at") <= BATCH_1))
     resumed.catch_up(raw)
     assert sorted(resumed.batch_log().collect()) == sorted(whole.batch_log().collect())
+
+
+def test_a_load_rewrites_only_the_months_it_touches(spark, scratch_dir):
+    at = dt.datetime
+    raw = frame(spark, [
+        sale("SALE-JAN", 10.0, 1, ts=at(2025, 1, 5), batch=BATCH_1), sale("SALE-FEB", 20.0, 1, ts=at(2025, 2, 5), batch=BATCH_1),
+        sale("SALE-NONE", 30.0, 1, ts=None, batch=BATCH_1), sale("SALE-FEB", 20.0, 2, ts=at(2025, 2, 5), batch=BATCH_2),
+    ])
+    store = FactSalesStore(spark, scratch_dir)
+    store.catch_up(raw.where(F.col("extracted_at") == BATCH_1))
+    before = store.last_commit()["months"]
+    store.catch_up(raw)
+    after = store.last_commit()["months"]
+    assert len(before) == 3 and {m for m in after if after[m] != before[m]} == {"sale_year=2025/sale_month=2"}
+    replay = replay_fact_sales(raw)
+    assert store.table().exceptAll(replay).count() == 0 and replay.exceptAll(store.table()).count() == 0

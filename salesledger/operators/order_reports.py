@@ -171,15 +171,20 @@ def returns_by_region(fact_orders: DataFrame) -> DataFrame:
 
 
 def customer_demographics(fact_orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Completed orders, customers and net revenue by customer gender and ten-year age band."""
+    """Completed orders, customers and net revenue by customer gender and ten-year age band.
+
+    Orders are added up per customer before the join, so that a customer with very many orders is one row in it.
+    """
     people = customers.select(
         "customer_id", "gender", (F.floor(F.col("age") / 10) * 10).cast("bigint").alias("age_band")
     )
-    joined = with_status(fact_orders, COMPLETED).join(people, "customer_id", "left")
-    grouped = joined.groupBy("gender", "age_band").agg(
+    per_customer = with_status(fact_orders, COMPLETED).groupBy("customer_id").agg(
+        F.count("*").alias("_orders"), F.sum("total_net").alias("_total")
+    )
+    grouped = per_customer.join(people, "customer_id", "left").groupBy("gender", "age_band").agg(
         F.count_distinct("customer_id").alias("customers"),
-        F.count("*").alias("orders"),
-        F.sum("total_net").alias("_net"),
+        F.sum("_orders").alias("orders"),
+        F.sum("_total").alias("_net"),
     )
     return grouped.select(
         "gender", "age_band", "customers", "orders", half_up(F.col("_net"), 2).alias("net_revenue")

@@ -135,12 +135,15 @@ def check_row_count(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def check_references(child: DataFrame, parent: DataFrame, target: str, column: str, parent_key: str | None = None) -> DataFrame:
-    """Child rows whose non-null key matches no parent key, and the distinct such keys."""
+    """Child rows whose non-null key matches no parent key, and the distinct such keys.
+
+    Rows are counted per key before the join, so that a very frequent key is one row in it.
+    """
     key = parent_key or column
     keys = parent.select(F.col(key).alias(column)).where(F.col(column).isNotNull())
-    missing = child.select(column).where(F.col(column).isNotNull()).join(keys, column, "left_anti")
-    return missing.agg(
-        F.count("*").cast("bigint").alias("violations"), F.count_distinct(column).cast("bigint").alias("distinct_missing")
+    counted = child.where(F.col(column).isNotNull()).groupBy(column).agg(F.count("*").alias("_rows"))
+    return counted.join(keys, column, "left_anti").agg(
+        F.coalesce(F.sum("_rows"), F.lit(0)).alias("violations"), F.count("*").alias("distinct_missing")
     ).select(F.lit(target).alias("target"), F.lit("references").alias("check"), F.lit(column).alias("column"),
              "violations", "distinct_missing")
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+import json
 import logging
 import os
 from collections.abc import Callable
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from salesledger.operators.enrich import enrich_transactions
 from salesledger.operators.fact_load import BATCH, load_metrics
 from salesledger.plans.fact_store import FactSalesStore
+from salesledger.sources import fs
 from salesledger.sources.warehouse import WarehouseUnavailable
 
 log = logging.getLogger(__name__)
@@ -69,6 +71,15 @@ def run_daily_batch(
     return store.spark.createDataFrame([row], RESULT)
 
 
+def notification_file(spark: SparkSession, folder: str) -> Callable[[dict], None]:
+    """A notifier that leaves each batch's metrics as a JSON file in ``folder``."""
+    def notify(outcome: dict) -> None:
+        name = f"batch_{outcome['batch_at'].strftime('%Y%m%d_%H%M%S')}.json"
+        fs.write_text(spark, os.path.join(folder, name), json.dumps(outcome, default=str))
+
+    return notify
+
+
 def daily_sales_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every batch before the newest one, then run the daily entry point for the newest batch."""
     from salesledger.plans.store_sales import fact_store, raw_transactions
@@ -78,7 +89,8 @@ def daily_sales_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
     newest = raw.agg(F.max(BATCH)).first()[0]
     store = fact_store(spark)
     store.catch_up(raw.where(F.col(BATCH) < F.lit(newest).cast("timestamp_ntz")))
-    return run_daily_batch(store, raw, newest, fallback_dir=work_folder(spark, "fallback"))
+    return run_daily_batch(store, raw, newest, fallback_dir=work_folder(spark, "fallback"),
+                           notify=notification_file(spark, work_folder(spark, "notifications")))
 
 
 def export_fact_sales(raw: DataFrame, settings, fallback_dir: str, run_time: Callable[[], _dt.datetime] | None = None

@@ -12,7 +12,7 @@ import logging
 import os
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from salesledger.operators import order_reports as R
@@ -20,7 +20,7 @@ from salesledger.operators.order_facts import build_fact_items, build_fact_order
 from salesledger.session import work_folder
 from salesledger.sources.order_model import OrderModel, read_order_model, read_order_tables, read_report
 from salesledger.sources.schemas import FACT_ITEMS, FACT_ORDERS
-from salesledger.sources.snapshots import CSV_OPTIONS, CSV_READ_OPTIONS, read_latest_snapshot, write_snapshot
+from salesledger.sources.snapshots import CSV_OPTIONS, latest_snapshot, read_latest_snapshot, write_snapshot
 
 log = logging.getLogger(__name__)
 
@@ -55,26 +55,40 @@ def report_frames(orders: DataFrame, items: DataFrame | None) -> dict[str, DataF
     return {name: frames[name].drop(*EXPORT_DROPS.get(name, ())) for name in REPORT_FILES if name in frames}
 
 
+def write_report(report: DataFrame, out_dir: str, name: str) -> int:
+    """Write ``out_dir/NAME.csv`` with a header and return the number of rows written, counted on the way."""
+    written = Observation()
+    counted = report.observe(written, F.count(F.lit(1)).alias("rows"))
+    counted.write.mode("errorifexists").options(**CSV_OPTIONS).csv(os.path.join(out_dir, f"{name}.csv"))
+    return written.get.get("rows", 0)
+
+
 def write_reports(orders: DataFrame, items: DataFrame | None, out_dir: str) -> DataFrame:
-    """Write each report as CSV with a header, replacing it in full; one ``(report, rows)`` row per file.
+    """Write each report to ``out_dir``, a folder of this run; one ``(report, rows)`` row per file.
 
     Aggregated reports are written as one file; the row-level returns export
     keeps its partitions.
     """
-    spark = orders.sparkSession
     counts = []
     for name, frame in report_frames(orders, items).items():
-        target = os.path.join(out_dir, name)
-        writer = frame if name == "returns_analysis" else frame.coalesce(1)
-        writer.write.mode("overwrite").options(**CSV_OPTIONS).csv(target)
-        rows = spark.read.options(**CSV_OPTIONS, **CSV_READ_OPTIONS).csv(target).count()
+        rows = write_report(frame if name == "returns_analysis" else frame.coalesce(1), out_dir, name)
         counts.append((name, rows))
         log.info("report %s: %d rows", name, rows)
     summary = R.executive_summary(orders).first()
     returns = R.returns_summary(orders).first()
     log.info("executive summary: %s", summary.asDict() if summary else None)
     log.info("returns summary: %s", returns.asDict() if returns else None)
-    return spark.createDataFrame(counts, "report string, rows bigint")
+    return orders.sparkSession.createDataFrame(counts, "report string, rows bigint")
+
+
+def reports_from_snapshots(spark: SparkSession, snapshots: str, out_dir: str) -> DataFrame:
+    """Write the reports from the newest snapshots; without a line snapshot only the product report is left out."""
+    orders, items = read_latest_snapshot(spark, snapshots, "fact_orders", FACT_ORDERS), None
+    if latest_snapshot(spark, snapshots, "fact_items") is None:
+        log.warning("no fact_items snapshot in %s: the product report is skipped", snapshots)
+    else:
+        items = read_latest_snapshot(spark, snapshots, "fact_items", FACT_ITEMS)
+    return write_reports(orders, items, out_dir)
 
 
 def build_facts_once(model: OrderModel, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -144,8 +158,8 @@ def order_system_run(spark: SparkSession, data_dir: str, folder: str, stamp: _dt
     snapshots = os.path.join(folder, "snapshots")
     stage("snapshot_order_facts", lambda: snapshot_order_facts(orders, items, snapshots, stamp))
     snap_orders = read_latest_snapshot(spark, snapshots, "fact_orders", FACT_ORDERS)
-    snap_items = read_latest_snapshot(spark, snapshots, "fact_items", FACT_ITEMS, required=False)
-    reports = stage("order_reports", lambda: write_reports(snap_orders, snap_items, os.path.join(folder, "reports")))
+    snap_items = read_latest_snapshot(spark, snapshots, "fact_items", FACT_ITEMS)
+    reports = stage("order_reports", lambda: reports_from_snapshots(spark, snapshots, os.path.join(folder, "reports")))
     facts = spark.createDataFrame(
         [("fact_orders", snap_orders.count()), ("fact_items", snap_items.count())], "file string, rows bigint"
     )

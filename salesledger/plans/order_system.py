@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from salesledger.operators import order_reports as R
 from salesledger.operators.order_facts import build_fact_items, build_fact_orders, completed_items, returned_orders
+from salesledger.plans.order_runs import write_report
+from salesledger.session import work_folder
 from salesledger.sources.order_model import read_order_model, read_order_tables, read_report
+from salesledger.sources.schemas import FACT_ORDERS
+from salesledger.sources.snapshots import read_csv
 
 
 def fact_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +92,10 @@ def returns_by_region_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def returned_orders_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return returned_orders(fact_orders(spark, data_dir))
+    """Write the returned orders to ``returns_analysis.csv`` in a folder of this run and read the file back."""
+    folder = work_folder(spark, "returns")
+    write_report(returned_orders(fact_orders(spark, data_dir)), folder, "returns_analysis")
+    return read_csv(spark, os.path.join(folder, "returns_analysis.csv"), FACT_ORDERS)
 
 
 def customer_demographics_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,6 +32,11 @@ CSV_OPTIONS = {
 CSV_READ_OPTIONS = {"multiLine": "true", "emptyValue": "", "nullValue": "\u0000"}
 
 
+def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read back a file written with ``CSV_OPTIONS``, value for value."""
+    return spark.read.schema(schema).options(**CSV_OPTIONS, **CSV_READ_OPTIONS).csv(path)
+
+
 def snapshot_name(prefix: str, stamp: _dt.datetime) -> str:
     return f"{prefix}_{stamp.strftime(STAMP_FORMAT)}.csv"
 
@@ -67,4 +72,4 @@ def read_latest_snapshot(spark: SparkSession, folder: str, prefix: str, schema:
         if required:
             raise FileNotFoundError(f"no {prefix}_YYYYMMDD_HHMMSS.csv snapshot in {folder}")
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).options(**CSV_OPTIONS, **CSV_READ_OPTIONS).csv(path)
+    return read_csv(spark, path, schema)

@@ -1,9 +1,10 @@
+import json
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
-from salesledger.plans.daily_batch import export_fact_sales, run_daily_batch
+from salesledger.plans.daily_batch import export_fact_sales, notification_file, run_daily_batch
 from salesledger.plans.fact_store import FactSalesStore
 from salesledger.sources.warehouse import (
     BatchRejected, WarehouseSettings, WarehouseUnavailable, export_batch, overlong_values, upsert_sql,
@@ -12,27 +13,23 @@ from salesledger.operators.fact_load import replay_fact_sales
 from tests.rows import BATCH_1, BATCH_2, frame, sale
 
 
-class UnreachableStore(FactSalesStore):
-    def apply_batch(self, batch_raw, batch_at, processed_at):
-        raise WarehouseUnavailable("connection refused")
-
-
 def test_daily_batch_reports_and_notifies(spark, scratch_dir):
     raw = frame(spark, [sale("SALE-1", 100.0, 1, batch=BATCH_1), sale("SALE-1", 100.0, 2, batch=BATCH_2),
                         sale("SALE-2", 10.0, 1, batch=BATCH_2), sale("SALE-2", 10.0, 1, batch=BATCH_2)])
     store = FactSalesStore(spark, os.path.join(scratch_dir, "fact"))
     store.catch_up(raw.where(F.col("extracted_at") < BATCH_2))
-    seen = []
-    row = run_daily_batch(store, raw, BATCH_2, BATCH_2, notify=seen.append).first()
+    row = run_daily_batch(store, raw, BATCH_2, BATCH_2, notify=notification_file(spark, scratch_dir)).first()
     assert (row.rows_read, row.inserted, row.updated, row.rejected) == (3, 1, 1, 0)
     assert row.net_revenue_ghs == 220.0
-    assert seen and seen[0]["sink"] == store.root
+    with open(os.path.join(scratch_dir, f"batch_{BATCH_2.strftime('%Y%m%d_%H%M%S')}.json"), encoding="utf-8") as file:
+        told = json.load(file)
+    assert told["sink"] == store.root and (told["inserted"], told["updated"]) == (1, 1)
 
 
 def test_unreachable_warehouse_writes_the_fallback_file(spark, scratch_dir):
     raw = frame(spark, [sale("SALE-1", 100.0, 1, batch=BATCH_1)])
     fallback = os.path.join(scratch_dir, "fallback")
-    row = run_daily_batch(UnreachableStore(spark, os.path.join(scratch_dir, "fact")), raw, BATCH_1, BATCH_1,
+    row = run_daily_batch(FactSalesStore(spark, "nosuchstore://nowhere/fact"), raw, BATCH_1, BATCH_1,
                           fallback_dir=fallback).first()
     assert (row.rows_read, row.inserted, row.updated) == (1, 0, 0)
     names = os.listdir(fallback)

@@ -1,11 +1,13 @@
+import datetime as dt
 import os
 
 import pytest
 from pyspark.sql import types as T
 
-from salesledger.plans import order_runs
+from salesledger.plans import order_runs, order_system
 from salesledger.sources import schemas
 from salesledger.sources.order_model import OrderModel, read_report, type_dates
+from salesledger.sources.snapshots import write_snapshot
 from salesledger.sources.tables import SchemaMismatch, read_declared
 from salesledger.sources.transactions import extract_report, nan_to_null
 from tests.rows import frame, sale
@@ -51,8 +53,20 @@ def test_order_system_run_files_agree(spark, data_root, scratch_dir):
     reports = os.path.join(scratch_dir, "reports")
     totals = set()
     for name in ("monthly_revenue", "salesperson_performance", "regional_revenue", "payment_methods"):
-        df = spark.read.option("header", True).csv(os.path.join(reports, name))
+        df = spark.read.option("header", True).csv(os.path.join(reports, f"{name}.csv"))
         rows = df.collect()
         totals.add((sum(int(r.Orders) for r in rows), round(sum(float(r.Net_Revenue) for r in rows), 2)))
     assert len(totals) == 1
-    assert "Margin_pct" not in spark.read.option("header", True).csv(os.path.join(reports, "regional_revenue")).columns
+    assert "Margin_pct" not in spark.read.option("header", True).csv(os.path.join(reports, "regional_revenue.csv")).columns
+
+
+def test_without_a_line_snapshot_only_the_product_report_is_left_out(spark, data_root, scratch_dir):
+    orders = order_system.build_fact_orders_job(spark, os.path.join(data_root, "sf0.001"))
+    snapshots, reports = os.path.join(scratch_dir, "snapshots"), os.path.join(scratch_dir, "reports")
+    write_snapshot(orders, snapshots, "fact_orders", dt.datetime(2026, 1, 1))
+    written = {r.report: r.rows for r in order_runs.reports_from_snapshots(spark, snapshots, reports).collect()}
+    assert set(written) == set(order_runs.REPORT_FILES) - {"top_products"}
+    returned = orders.where("order_status = 'Returned'")
+    assert written["returns_analysis"] == returned.count() > 0
+    exported = order_system.returned_orders_export_job(spark, os.path.join(data_root, "sf0.001"))
+    assert exported.dtypes == returned.dtypes and sorted(exported.collect(), key=str) == sorted(returned.collect(), key=str)

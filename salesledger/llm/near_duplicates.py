@@ -13,7 +13,7 @@ The steps, each written to the shared work folder:
 2. Link classes over common prefix shingles to neighbourhoods. No pair of
    similar classes crosses a neighbourhood.
 3. Compare all members of a neighbourhood with its most central one.
-4. Compare the members that did not match it with all others, in blocks.
+4. Compare the members that did not match it with all others, two blocks at a time.
 5. Join the links to components.
 
 A group of near copies thus costs one comparison for most members, and no step
@@ -27,7 +27,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesledger.llm.components import connected_components, stored
@@ -38,7 +38,8 @@ from salesledger.session import work_folder
 COMMON_SHARE = 1 / 256
 COMMON_LEVEL = np.uint64(255)
 MOST_MATCHES = 8
-BLOCK_MEMBERS = 4000
+#: What a block holds at most: so many classes, and so many shingles.
+BLOCK_MEMBERS, BLOCK_SHINGLES = 4000, 4_000_000
 U64, U32 = np.dtype("<u8"), np.dtype("<u4")
 
 
@@ -228,18 +229,23 @@ def _match_center(percent: int):
     return F.arrow_udf(match, "boolean")
 
 
-def block_links(members: list[dict], percent: int) -> Iterator[tuple[int, int]]:
-    """Links between asking members and all members of one block; links that join nothing new are left out."""
-    prefixes = np.concatenate([np.array(m["prefix"], np.int64) for m in members])
-    codes = np.concatenate([np.frombuffer(m["codes"], U64) for m in members]).view(np.int64)
-    places = [np.repeat(np.arange(len(members)), [len(m["prefix"]) for m in members]),
-              np.repeat(np.arange(len(members)), [len(m["codes"]) // 8 for m in members])]
+def block_links(rows: list[dict], columns: list[dict], percent: int) -> Iterator[tuple[int, int]]:
+    """Links between two blocks of members, or within one that is given twice; each pair is compared once.
+
+    Only members of ``rows`` that do not match the centre ask. Links that join nothing new are left out.
+    """
+    within = rows is columns
+    columns = sorted(columns, key=lambda m: m["linked"])
+    asking = [m for m in (columns if within else rows) if not m["linked"]]
+    codes = [np.frombuffer(m["codes"], U64) for m in columns]
     lists = []
-    for values, place in zip((prefixes, codes), places, strict=True):
+    for held in ([c[: m["length"]] for c, m in zip(codes, columns, strict=True)], codes):
+        values, place = np.concatenate(held), np.repeat(np.arange(len(held), dtype=np.int32), [len(h) for h in held])
         order = np.argsort(values, kind="stable")
         lists.append((values[order], place[order]))
-    sizes, matches = np.array([m["n"] for m in members]), np.array([m["matches"] for m in members])
-    leader = list(range(len(members)))
+    sizes, matches = np.array([m["n"] for m in columns]), np.array([m["matches"] for m in columns])
+    center = next((m["class"] for m in columns if m["linked"]), None)
+    leader = {m["class"]: center if m["linked"] else m["class"] for m in [*asking, *columns]}
 
     def lead(i: int) -> int:
         while leader[i] != i:
@@ -250,35 +256,59 @@ def block_links(members: list[dict], percent: int) -> Iterator[tuple[int, int]]:
     def shared(values: np.ndarray, listed: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
         low, high = np.searchsorted(listed[0], values), np.searchsorted(listed[0], values, side="right")
         hits = [listed[1][a:b] for a, b in zip(low, high, strict=True)]
-        return np.bincount(np.concatenate(hits), minlength=len(members))
-
-    center = [i for i, m in enumerate(members) if m["linked"]]
-    for i in center:
-        leader[i] = center[0]
-    for i, member in enumerate(members):
-        if member["linked"]:
-            continue
-        near = shared(np.array(member["prefix"], np.int64), lists[0]) >= np.minimum(matches, member["matches"])
-        near[i] = False
+        return np.bincount(np.concatenate(hits), minlength=len(columns))
+
+    for i, member in enumerate(asking):
+        own = np.frombuffer(member["codes"], U64)
+        near = shared(own[: member["length"]], lists[0]) >= np.minimum(matches, member["matches"])
+        if within:
+            near[: i + 1] = False
         if near.any():
-            common = shared(np.frombuffer(member["codes"], U64).view(np.int64), lists[1])
+            common = shared(own, lists[1])
             for j in np.flatnonzero(near & similar(common, member["n"], sizes, percent)):
-                if lead(i) != lead(int(j)):
-                    leader[lead(i)] = lead(int(j))
-                    yield member["class"], members[j]["class"]
+                other = columns[j]["class"]
+                if lead(member["class"]) != lead(other):
+                    leader[lead(member["class"])] = lead(other)
+                    yield member["class"], other
 
 
 def _compare_blocks(percent: int):
     def compare(table: pa.Table) -> pa.Table:
-        hoods: dict[int, list[dict]] = {}
-        for row in table.to_pylist():
-            hoods.setdefault(row["hood"], []).append(row)
-        links = [link for members in hoods.values() for link in block_links(members, percent)]
+        pairs: dict[tuple, dict[int, list[dict]]] = {}
+        for member in table.to_pylist():
+            pair = (member["hood"], member["row"], member["column"])
+            pairs.setdefault(pair, {}).setdefault(member["block"], []).append(member)
+        links = [link for (_, row, column), blocks in pairs.items() if row in blocks and column in blocks
+                 for link in block_links(blocks[row], blocks[column], percent)]
         return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
     return compare
 
 
+def deal_pairs(matched: DataFrame) -> DataFrame:
+    """Members of neighbourhoods in which some do not match the centre, once for each pair of blocks they are in.
+
+    Members that match the centre and those that do not have blocks of their own, and no pair has two blocks of
+    the former. So a pair holds two blocks at most, however large the neighbourhood. One that fits a block is one.
+    """
+    def blocks(which: Column) -> Column:
+        """How many blocks the members fill, as a fraction."""
+        return F.greatest(F.count_if(which) / BLOCK_MEMBERS, F.sum(F.when(which, F.col("n")).otherwise(0)) / BLOCK_SHINGLES)
+
+    sizes = matched.groupBy("hood").agg(
+        blocks(F.lit(True)).alias("filled"), F.ceil(blocks(~F.col("linked"))).cast("int").alias("asking"),
+        F.ceil(blocks(F.col("linked"))).cast("int").alias("others")).where("asking > 0")
+    first = F.when(F.col("filled") <= 1, 0).otherwise(F.col("asking"))
+    place = F.xxhash64("class")
+    mine = F.when(F.col("linked"), first + F.pmod(place, "others")).otherwise(F.pmod(place, "asking")).cast("int")
+    last = F.when(F.col("linked") | (F.col("filled") <= 1), F.col("asking")).otherwise(F.col("asking") + F.col("others")) - 1
+    return (
+        matched.join(sizes, "hood").withColumn("block", mine).withColumn("other", F.explode(F.sequence(F.lit(0), last)))
+        .select("hood", "filled", "block", F.least("block", "other").alias("row"), F.greatest("block", "other").alias("column"),
+                "class", "n", "matches", F.size("prefix").alias("length"), "codes", "linked")
+    )
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
     """(doc_id, n_shingles, component_id) of ``docs(doc_id, text)``, one row per row of ``docs``.
 
@@ -309,20 +339,16 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
     members = stored(classes.join(hoods, "class"), folder, "members")
 
     rarest = F.struct((F.col("n") - F.octet_length("codes") / 8) / F.col("n"), "class")
-    centers = members.groupBy("hood").agg(F.min_by("class", rarest).alias("center"), F.count("*").alias("members"))
+    centers = members.groupBy("hood").agg(F.min_by("class", rarest).alias("center"))
     center = centers.join(members.select(
         F.col("class").alias("center"), F.col("codes").alias("center_codes"), F.col("n").alias("center_n")), "center")
     matched = stored(members.join(center, "hood").withColumn(
         "linked", _match_center(percent)("codes", "n", "center_codes", "center_n")).drop("center_codes", "center_n"),
         folder, "matched")
 
-    blocks = F.ceil(F.col("members") / BLOCK_MEMBERS).cast("int")
-    mine = F.pmod(F.xxhash64("class"), blocks).cast("int")
-    asked = matched.where(~F.col("linked")).select("hood").distinct()
-    dealt = matched.join(asked, "hood", "left_semi").withColumn(
-        "block", F.explode(F.when(F.col("linked"), F.array(mine)).otherwise(F.sequence(F.lit(0), blocks - 1))))
-    task = F.when(F.col("members") > BLOCK_MEMBERS / 8, F.xxhash64("hood", "block")).otherwise(F.pmod(F.xxhash64("hood"), F.lit(buckets)))
-    links = dealt.withColumn("task", task).groupBy("task").applyInArrow(_compare_blocks(percent), "a bigint, b bigint")
+    task = F.when(F.col("filled") > 1 / 8, F.xxhash64("hood", "row", "column")).otherwise(F.pmod(F.xxhash64("hood"), F.lit(buckets)))
+    links = deal_pairs(matched).withColumn("task", task).groupBy("task").applyInArrow(
+        _compare_blocks(percent), "a bigint, b bigint")
     stars = matched.where("linked AND class <> center").select(F.col("class").alias("a"), F.col("center").alias("b"))
     joined = connected_components(stored(stars.union(links), folder, "links"))
 

@@ -1,5 +1,6 @@
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -55,6 +56,22 @@ def test_groups_match_brute_force(spark, monkeypatch, seed, block):
     assert sorted(tuple(r) for r in near_duplicates(df).collect()) == brute_force(rows)
 
 
+def test_large_families_are_compared_two_blocks_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(module, "BLOCK_MEMBERS", 50)
+    rows = [(1, i, 10, 1, [i], b"", i % 3 == 0) for i in range(600)] + [(2, 1000 + i, 10, 1, [i], b"", i > 0) for i in range(9)]
+    matched = spark.createDataFrame(rows, "hood int, class bigint, n bigint, matches int, prefix array<bigint>, codes binary, linked boolean")
+    tasks, pairs = {}, Counter()
+    for r in module.deal_pairs(matched).collect():
+        tasks.setdefault((r.hood, r.row, r.column), []).append(r)
+    assert max(map(len, tasks.values())) < 3 * 50
+    for (_, row, column), held in tasks.items():
+        for a in held:
+            pairs.update(frozenset((a["class"], b["class"])) for b in held if a.block == row and b.block == column
+                         and not (a.linked and b.linked) and (row < column or a["class"] < b["class"]))
+    wanted = {frozenset((a[1], b[1])) for a in rows for b in rows if a[0] == b[0] and a[1] < b[1] and not (a[6] and b[6])}
+    assert pairs == dict.fromkeys(wanted, 1)
+
+
 def test_no_documents(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
 

@@ -20,9 +20,14 @@ from salesledger.session import work_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops documents in which no language can be told: null, empty and letterless texts."""
-    found = identify_language(train_language_model(docs))("text")
-    return docs.where(found["lang"] != UNKNOWN)
+    """Drops documents in which no language can be told: null, empty and letterless texts.
+
+    Without labelled documents to learn from, all texts with a letter stay.
+    """
+    model = train_language_model(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return docs.where(identify_language(model)("text")["lang"] != UNKNOWN)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

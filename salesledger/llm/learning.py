@@ -7,6 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from salesledger.llm.components import stored
+from salesledger.session import work_folder
+
 
 def fold(key: str, folds: int) -> Column:
     """Number from 0 to ``folds`` - 1 that depends on the key alone; null for a null key."""
@@ -16,10 +19,12 @@ def fold(key: str, folds: int) -> Column:
 def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int, max_bytes: int = 1 << 16) -> list[tuple]:
     """(text, label) of at most ``per_label`` documents for each label, chosen by a hash of their id.
 
-    ``docs`` has doc_id and text, ``labels`` has doc_id and label; documents over ``max_bytes`` are not
-    chosen. Ids are picked before any text is read, and the ids that are sent to the scan are as few as the sample.
+    ``docs`` has doc_id and text, ``labels`` has doc_id and label. The choice is among documents of at most
+    ``max_bytes``, so long ones take no place in the sample. The ids that are sent to the scan are as few as the sample.
     """
-    labels = labels.where("doc_id IS NOT NULL AND label IS NOT NULL").distinct()
+    fitting = docs.where(F.octet_length("text") <= max_bytes).select("doc_id")
+    labels = stored(labels.where("doc_id IS NOT NULL AND label IS NOT NULL").distinct().join(fitting, "doc_id", "left_semi"),
+                    work_folder(docs.sparkSession, "sample"), "labels")
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30))
     order = Window.partitionBy("label").orderBy(place, "doc_id")
     # About three times the sample is ranked, however many rows a label has.

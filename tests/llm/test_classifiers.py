@@ -108,3 +108,8 @@ def test_sample_is_bounded_and_skips_nulls(spark, per_label):
     labels = spark.createDataFrame([(i, i % 2) for i in range(50)] + [(None, 1), (3, None), (60, 1)], "doc_id bigint, label int")
     sample = labelled_sample(docs, labels, per_label)
     assert len(sample) <= 2 * per_label and {y for _, y in sample} == {0, 1}
+
+
+def test_long_documents_take_no_place_in_the_sample(spark):
+    docs = spark.createDataFrame([(i, "x" * (100 if i % 2 else 3)) for i in range(50)], "doc_id bigint, text string")
+    assert labelled_sample(docs, docs.selectExpr("doc_id", "1 AS label"), 20, max_bytes=10) == [("xxx", 1)] * 20

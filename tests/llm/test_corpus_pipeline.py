@@ -2,6 +2,7 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from salesledger.llm.packing import load_encoding
@@ -33,6 +34,12 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, folder):
     assert SECRET not in row.text and "[REDACTED]" in row.text and row.n_chars == len(row.text)
 
 
+def test_texts_stay_when_no_language_can_be_learned(spark, folder):
+    docs = spark.read.parquet(f"{folder}/documents.parquet").withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.keep_known_languages(spark, docs, folder)
+    assert sorted(r.doc_id for r in kept.collect()) == [3, 4, 5, 5, 6, 7]
+
+
 def test_run_packs_the_kept_texts(spark, folder):
     pieces = corpus_pipeline.run(spark, folder).collect()
     assert {p.doc_id for p in pieces} == {3, 5, 6}

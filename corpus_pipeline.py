@@ -31,15 +31,17 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near copies, and one of fully repeated rows.
+    """Keeps one row of each group of near copies: the one with the smallest id, or any if none has an id.
 
-    Documents without an id cannot stand for a group and are kept.
+    Rows are told apart by their place in the files that ``docs`` is read from, so rows that share an id
+    are judged by their own texts.
     """
-    groups = stored(near_duplicates(docs).select("doc_id", "component_id"), work_folder(spark, "pipeline"), "groups")
-    copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    kept = docs.join(copies, "doc_id", "left_anti").select(docs.columns)
-    repeated = groups.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").limit(1).count()
-    return kept.dropDuplicates(["doc_id", "text"]) if repeated else kept
+    place = [F.xxhash64("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")]
+    placed = docs.select("*", *place)
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_file", "_row")
+    groups = near_duplicates(placed.select(key.alias("doc_id"), "text"))
+    copies = stored(groups.where("doc_id <> component_id").select("doc_id._file", "doc_id._row"), work_folder(spark, "pipeline"), "copies")
+    return placed.join(copies, ["_file", "_row"], "left_anti").select(docs.columns)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -40,6 +40,14 @@ def test_texts_stay_when_no_language_can_be_learned(spark, folder):
     assert sorted(r.doc_id for r in kept.collect()) == [3, 4, 5, 5, 6, 7]
 
 
+def test_copies_are_dropped_by_row_not_by_id(spark, scratch_dir):
+    first, second, third = (" ".join(f"{w}{i}" for i in range(60)) for w in "abc")
+    rows = [(1, first), (2, first + " end"), (2, second), (3, third), (3, third + " end"), (None, second), (None, "a text of its own")]
+    spark.createDataFrame(rows, "doc_id bigint, text string").write.parquet(f"{scratch_dir}/rows")
+    kept = corpus_pipeline.drop_near_copies(spark, spark.read.parquet(f"{scratch_dir}/rows"), scratch_dir).collect()
+    assert sorted((r.doc_id or 0, r.text[:2]) for r in kept) == [(0, "a "), (1, "a0"), (2, "b0"), (3, "c0")]
+
+
 def test_run_packs_the_kept_texts(spark, folder):
     pieces = corpus_pipeline.run(spark, folder).collect()
     assert {p.doc_id for p in pieces} == {3, 5, 6}

@@ -22,7 +22,7 @@ from salesledger.session import work_folder
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents in which no language can be told: null, empty and letterless texts.
 
-    Without labelled documents to learn from, all texts with a letter stay.
+    All texts with a letter stay, also noise and languages that were not learned.
     """
     model = train_language_model(docs)
     if not model.languages:

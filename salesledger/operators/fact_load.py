@@ -1,4 +1,4 @@
-"""Upsert rules of the sales fact, as set operations over extract batches.
+"""Upsert rules of the sales fact, as merges that do not depend on their order.
 
 A batch is the set of extract rows sharing one ``extracted_at``. Batches apply
 in ascending order. Within a batch identical rows count once, and a
@@ -7,10 +7,10 @@ a row inserts a new ``transaction_id`` with all its columns; a known one keeps
 every column from its insert except ``net_revenue_ghs`` and ``processed_at``,
 which take the batch's values (an incoming null net included).
 
-Because the rules only ever read the first and the last applied batch of an
-id, the table after any number of batches is one aggregation per id: the
-replay below needs no loop over batches and a single shuffle on
-``transaction_id``. ``merge_into`` then applies that outcome to a stored table.
+So a sale only depends on the first and the last batch that applied it. Rows
+carry both as stamps, and ``merge_sales`` takes each column from the right one.
+Merging stored rows with any batches, in any order and any number of times,
+gives what applying each batch once in order gives.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ from salesledger.operators.enrich import FACT_COLUMNS, enrich_transactions
 KEY = "transaction_id"
 BATCH = "extracted_at"
 UPDATED_ON_MATCH = ("net_revenue_ghs", "processed_at")
+INSERTED_BY, UPDATED_BY = "inserted_by", "updated_by"
 
 
 def batch_run_time(batch_at: Column) -> Column:
@@ -71,15 +72,18 @@ def applied_rows(raw: DataFrame, run_time: Callable[[Column], Column] = batch_ru
     return enrich_transactions(accepted, run_time(F.col(BATCH)), keep=(BATCH,))
 
 
-def replay_fact_sales(raw: DataFrame, run_time: Callable[[Column], Column] = batch_run_time,
-                      versions: DataFrame | None = None) -> DataFrame:
-    """The fact table after applying every batch of ``raw`` in order to an empty table."""
-    applied = applied_rows(raw, run_time, versions)
-    inserted = F.struct(*[c for c in FACT_COLUMNS if c != KEY])
-    latest = F.struct(*UPDATED_ON_MATCH)
-    per_id = applied.groupBy(KEY).agg(
-        F.min_by(inserted, F.col(BATCH)).alias("_first"),
-        F.max_by(latest, F.col(BATCH)).alias("_last"),
+def merge_sales(rows: DataFrame) -> DataFrame:
+    """One row per sale from fact rows that carry the batches that inserted and last updated them.
+
+    Net revenue and processing time come from the latest batch, all other columns from the earliest. A batch applied
+    again only brings a newer processing time.
+    """
+    inserted = F.struct(*[c for c in FACT_COLUMNS if c != KEY and c not in UPDATED_ON_MATCH])
+    per_id = rows.groupBy(KEY).agg(
+        F.min_by(inserted, F.col(INSERTED_BY)).alias("_first"),
+        F.max_by(F.struct(*UPDATED_ON_MATCH), F.struct(UPDATED_BY, "processed_at")).alias("_last"),
+        F.min(INSERTED_BY).alias(INSERTED_BY),
+        F.max(UPDATED_BY).alias(UPDATED_BY),
     )
     return per_id.select(
         *[
@@ -87,10 +91,24 @@ def replay_fact_sales(raw: DataFrame, run_time: Callable[[Column], Column] = bat
             else F.col(KEY) if c == KEY
             else F.col(f"_first.{c}").alias(c)
             for c in FACT_COLUMNS
-        ]
+        ],
+        INSERTED_BY, UPDATED_BY,
     )
 
 
+def resolved_sales(raw: DataFrame, run_time: Callable[[Column], Column] = batch_run_time,
+                   versions: DataFrame | None = None) -> DataFrame:
+    """What the batches of ``raw`` make of each sale, with the batches that inserted and last updated it."""
+    applied = applied_rows(raw, run_time, versions)
+    return merge_sales(applied.withColumnsRenamed({BATCH: INSERTED_BY}).withColumn(UPDATED_BY, F.col(INSERTED_BY)))
+
+
+def replay_fact_sales(raw: DataFrame, run_time: Callable[[Column], Column] = batch_run_time,
+                      versions: DataFrame | None = None) -> DataFrame:
+    """The fact table after applying every batch of ``raw`` in order to an empty table."""
+    return resolved_sales(raw, run_time, versions).select(*FACT_COLUMNS)
+
+
 def load_log(raw: DataFrame, run_time: Callable[[Column], Column] = batch_run_time,
              versions: DataFrame | None = None, stored: DataFrame | None = None) -> DataFrame:
     """Per batch: rows read, ids inserted, updated and rejected, and the batch's net and profit.
@@ -145,30 +163,6 @@ def rejected_rows(raw: DataFrame, versions: DataFrame | None = None) -> DataFram
     return raw.join(rejected, [KEY, BATCH], "left_semi").withColumn("batch_at", F.col(BATCH))
 
 
-def merge_into(fact: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Apply already-resolved incoming rows (one per id) to a stored fact table.
-
-    New ids are inserted whole; a stored id keeps its columns except
-    ``net_revenue_ghs`` and ``processed_at``. Columns are chosen by presence
-    flags, not ``coalesce``, so an incoming null net overwrites the stored one.
-    """
-    new = incoming.select(KEY, F.lit(True).alias("_new"), F.struct(*FACT_COLUMNS).alias("_in"))
-    old = fact.select(KEY, F.lit(True).alias("_old"), F.struct(*FACT_COLUMNS).alias("_st"))
-    merged = old.join(new, KEY, "full_outer")
-    stored = F.coalesce(F.col("_old"), F.lit(False))
-    arriving = F.coalesce(F.col("_new"), F.lit(False))
-    return merged.select(
-        *[
-            F.col(KEY) if c == KEY
-            else F.when(stored & (~arriving | F.lit(c not in UPDATED_ON_MATCH)), F.col(f"_st.{c}"))
-            .otherwise(F.col(f"_in.{c}")).alias(c)
-            for c in FACT_COLUMNS
-        ],
-        stored.alias("_was_stored"),
-        arriving.alias("_arrived"),
-    )
-
-
 def _sql_fact_ctes() -> str:
     from salesledger.operators.enrich import RAW_TRANSACTIONS_SQL, _sql_enriched
 

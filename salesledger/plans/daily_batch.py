@@ -11,9 +11,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesledger.operators.enrich import enrich_transactions
-from salesledger.operators.fact_load import BATCH, load_metrics
+from salesledger.operators.fact_load import BATCH, load_log
 from salesledger.plans.fact_store import FactSalesStore
+from salesledger.plans.fallback import read_fallback_files, write_fallback_files
+from salesledger.session import work_folder
 from salesledger.sources import fs
 from salesledger.sources.warehouse import WarehouseUnavailable
 
@@ -21,19 +22,10 @@ log = logging.getLogger(__name__)
 
 RESULT = (
     "batch_at timestamp_ntz, rows_read bigint, inserted bigint, updated bigint, rejected bigint, "
-    "net_revenue_ghs double, gross_profit_ghs double"
+    "net_revenue_ghs double, gross_profit_ghs double, fallback_rows bigint"
 )
 
 
-def write_fallback(batch_raw: DataFrame, folder: str, processed_at: _dt.datetime) -> str:
-    """Write the enriched batch as ``sales_YYYYMMDD_HHMMSS.csv`` (a folder of CSV parts) with a header."""
-    name = f"sales_{processed_at.strftime('%Y%m%d_%H%M%S')}.csv"
-    path = os.path.join(folder, name)
-    enriched = enrich_transactions(batch_raw, processed_at)
-    enriched.write.mode("errorifexists").option("header", "true").csv(path)
-    return path
-
-
 def run_daily_batch(
     store: FactSalesStore,
     raw: DataFrame,
@@ -44,30 +36,32 @@ def run_daily_batch(
 ) -> DataFrame:
     """Apply the rows of ``raw`` extracted at ``batch_at`` and return the batch's one-row report.
 
-    If the warehouse is unreachable the batch is written to ``fallback_dir``
-    instead, and the report counts no inserts or updates. The metrics, with
-    the sink used, are handed to ``notify``.
+    If the warehouse is unreachable, all rows of the batch go to a file in
+    ``fallback_dir`` instead (``fallback_rows``), and nothing counts as inserted
+    or updated. ``fallback.load_fallback_files`` loads such files later. The
+    metrics, with the sink used, are handed to ``notify``.
     """
     at = processed_at or _dt.datetime.now().replace(microsecond=0)
     batch = raw.where(F.col(BATCH) == F.lit(batch_at).cast("timestamp_ntz"))
     try:
-        outcome = store.apply_batch(batch, batch_at, at)
-        outcome["sink"] = store.root
-    except WarehouseUnavailable:
+        outcome = store.apply_batch(batch, batch_at, at) | {"fallback_rows": 0, "sink": store.root}
+    except WarehouseUnavailable as error:
         if fallback_dir is None:
             raise
-        path = write_fallback(batch, fallback_dir, at)
-        metrics = load_metrics(batch, lambda _b: F.lit(at)).agg(
-            F.coalesce(F.sum("rows"), F.lit(0)).alias("rows_read"),
-            F.coalesce(F.sum("net_revenue_ghs"), F.lit(0.0)).alias("net_revenue_ghs"),
-            F.coalesce(F.sum("gross_profit_ghs"), F.lit(0.0)).alias("gross_profit_ghs"),
-        ).first().asDict()
-        outcome = {"batch_at": batch_at, **metrics, "inserted": 0, "updated": 0, "rejected": 0, "sink": path}
+        log.warning("the batch goes to a fallback file: %s", error)
+        [path] = write_fallback_files(batch, fallback_dir, lambda _batch: F.lit(at).cast("timestamp_ntz")) or [None]
+        described = load_log(batch).first()
+        outcome = {"batch_at": batch_at, **(described.asDict() if described else dict.fromkeys(
+            ("rows_read", "rejected", "net_revenue_ghs", "gross_profit_ghs"), 0)), "inserted": 0, "updated": 0}
+        outcome |= {"fallback_rows": read_fallback_files(store.spark, [path]).count() if path else 0, "sink": path}
+        if outcome["fallback_rows"] != outcome["rows_read"]:
+            raise OSError(f"{path} holds {outcome['fallback_rows']} of {outcome['rows_read']} rows")
     log.info("daily batch %s loaded to %s: %s", batch_at, outcome["sink"], outcome)
     if notify is not None:
         notify(dict(outcome))
     row = (outcome["batch_at"], int(outcome["rows_read"]), int(outcome["inserted"]), int(outcome["updated"]),
-           int(outcome["rejected"]), float(outcome["net_revenue_ghs"]), float(outcome["gross_profit_ghs"]))
+           int(outcome["rejected"]), float(outcome["net_revenue_ghs"]), float(outcome["gross_profit_ghs"]),
+           int(outcome["fallback_rows"]))
     return store.spark.createDataFrame([row], RESULT)
 
 
@@ -83,13 +77,23 @@ def notification_file(spark: SparkSession, folder: str) -> Callable[[dict], None
 def daily_sales_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every batch before the newest one, then run the daily entry point for the newest batch."""
     from salesledger.plans.store_sales import fact_store, raw_transactions
-    from salesledger.session import work_folder
 
     raw = raw_transactions(spark, data_dir)
     newest = raw.agg(F.max(BATCH)).first()[0]
     store = fact_store(spark)
     store.catch_up(raw.where(F.col(BATCH) < F.lit(newest).cast("timestamp_ntz")))
     return run_daily_batch(store, raw, newest, fallback_dir=work_folder(spark, "fallback"),
+                           notify=notification_file(spark, work_folder(spark, "notifications"))).drop("fallback_rows")
+
+
+def daily_sales_batch_fallback_job(spark: SparkSession, data_dir: str, warehouse: str = "offline://warehouse/fact_sales"
+                                   ) -> DataFrame:
+    """The daily run for the newest batch against a warehouse that can't be reached: the batch is kept in a file."""
+    from salesledger.plans.store_sales import raw_transactions
+
+    raw = raw_transactions(spark, data_dir)
+    return run_daily_batch(FactSalesStore(spark, warehouse), raw, raw.agg(F.max(BATCH)).first()[0],
+                           fallback_dir=work_folder(spark, "fallback"),
                            notify=notification_file(spark, work_folder(spark, "notifications")))
 
 
@@ -117,7 +121,7 @@ def export_fact_sales(raw: DataFrame, settings, fallback_dir: str, run_time: Cal
             applied = export_batch(resolved, settings, batch_at.strftime("%Y%m%d%H%M%S"))
             outcomes.append({"batch_at": batch_at, "sink": settings.target, "applied": applied})
         except (BatchRejected, WarehouseUnavailable) as error:
-            path = write_fallback(rows, fallback_dir, at)
+            [path] = write_fallback_files(rows, fallback_dir, lambda _b: F.lit(at).cast("timestamp_ntz"))
             log.warning("batch %s went to %s: %s", batch_at, path, error)
             outcomes.append({"batch_at": batch_at, "sink": path, "applied": 0})
     return outcomes

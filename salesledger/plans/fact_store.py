@@ -1,20 +1,17 @@
-"""The sales fact table as committed month folders, loaded batch by batch or by replay.
-
-Plain Parquet has no ``MERGE`` and a table cannot be overwritten while it is
-read. So a load writes the months that it changes to a new folder, and then a
-small commit record that names the folder now holding each month. Readers
-follow the newest record: untouched months keep their files, a load that stops
-half-way leaves the table as it was, and the next load resumes at the first
-batch after the last commit.
+"""The stored sales fact: Parquet partitioned by sale month, loaded by merging batches into it.
+
+A load merges the months that its batches touch and replaces them by Spark's
+dynamic partition overwrite. The merged months are first written aside, so a
+load that stops while it replaces them is completed by the next one. The
+batch log is written last: a batch without an entry there is applied again,
+which does no harm. Run one load at a time.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
-import json
 import logging
 import os
-import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -25,20 +22,24 @@ from pyspark.sql import types as T
 
 from salesledger.operators.enrich import FACT_COLUMNS
 from salesledger.operators.fact_load import (
-    BATCH, KEY, batch_run_time, batch_versions, load_log, merge_into, rejected_rows, replay_fact_sales,
+    BATCH, INSERTED_BY, KEY, UPDATED_BY, batch_run_time, batch_versions, load_log, merge_sales, rejected_rows, resolved_sales,
 )
 from salesledger.sources import fs
-from salesledger.sources.schemas import FACT_SALES, TRANSACTIONS_RAW
+from salesledger.sources.loads import append_load, finished_loads, new_load, read_loads
+from salesledger.sources.schemas import FACT_SALES, TRANSACTIONS_RAW, ddl
 from salesledger.sources.warehouse import WarehouseUnavailable
 
 log = logging.getLogger(__name__)
 
-BATCH_LOG = T.StructType([
-    T.StructField("batch_at", T.TimestampNTZType()), T.StructField("rows_read", T.LongType()),
-    T.StructField("inserted", T.LongType()), T.StructField("updated", T.LongType()),
-    T.StructField("rejected", T.LongType()), T.StructField("net_revenue_ghs", T.DoubleType()),
-    T.StructField("gross_profit_ghs", T.DoubleType()),
-])
+STORED = T.StructType([*FACT_SALES.fields, *ddl(f"{INSERTED_BY} timestamp_ntz, {UPDATED_BY} timestamp_ntz").fields])
+REJECTS = T.StructType([*TRANSACTIONS_RAW.fields, *ddl("batch_at timestamp_ntz, load string").fields])
+BATCH_LOG = ddl("batch_at timestamp_ntz, rows_read bigint, inserted bigint, updated bigint, rejected bigint, "
+                "net_revenue_ghs double, gross_profit_ghs double, load string")
+
+
+def sale_month() -> Column:
+    """The month folder of a sale as one number; 0 for sales without a time."""
+    return F.coalesce(F.col("sale_year").cast("int") * 12 + F.col("sale_month"), F.lit(0))
 
 
 @dataclass
@@ -46,131 +47,115 @@ class FactSalesStore:
     spark: SparkSession
     root: str
 
-    # -- layout --------------------------------------------------------------
-    def _commits(self) -> str:
-        return os.path.join(self.root, "_commits")
+    def _at(self, name: str) -> str:
+        return os.path.join(self.root, name)
 
-    def _folder(self, kind: str, load: str = "") -> str:
-        return os.path.join(self.root, kind, load) if load else os.path.join(self.root, kind)
-
-    def commits(self) -> list[dict]:
-        """Commit records, oldest first."""
+    def check_reachable(self) -> None:
+        """Raises ``WarehouseUnavailable`` when the folder's file system does not answer."""
         try:
-            names = fs.list_names(self.spark, self._commits(), directories=False)
+            fs.exists(self.spark, self.root)
         except Py4JJavaError as error:
-            raise WarehouseUnavailable(f"cannot list {self.root}: {error.java_exception}") from error
-        return [json.loads(fs.read_text(self.spark, os.path.join(self._commits(), n))) for n in names if n.endswith(".json")]
-
-    def last_commit(self) -> dict | None:
-        records = self.commits()
-        return records[-1] if records else None
-
-    def last_batch(self) -> _dt.datetime | None:
-        last = self.last_commit()
-        return _dt.datetime.fromisoformat(last["last_batch"]) if last and last.get("last_batch") else None
+            raise WarehouseUnavailable(f"cannot reach {self.root}: {error.java_exception}") from error
 
     # -- reads ---------------------------------------------------------------
-    def _read_months(self, months: dict[str, str]) -> DataFrame:
-        if not months:
-            return self.spark.createDataFrame([], FACT_SALES)
-        base = self._folder("sales")
-        paths = [os.path.join(base, load, month) for month, load in sorted(months.items())]
-        return self.spark.read.schema(FACT_SALES).option("basePath", base).parquet(*paths).select(*FACT_COLUMNS)
+    def _stored(self) -> DataFrame:
+        path = self._at("sales")
+        if not fs.exists(self.spark, path):
+            return self.spark.createDataFrame([], STORED)
+        return self.spark.read.schema(STORED).parquet(path).where(F.col(KEY).isNotNull())
 
     def table(self) -> DataFrame:
-        """Every sale as of the newest commit (empty before the first load)."""
-        return self._read_months((self.last_commit() or {"months": {}})["months"])
+        """Every stored sale (none before the first load)."""
+        return self._stored().select(*FACT_COLUMNS)
 
-    def _read_loads(self, kind: str, schema: T.StructType) -> DataFrame:
-        paths = [self._folder(kind, c["load"]) for c in self.commits()]
-        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+    def is_loaded(self) -> bool:
+        return bool(finished_loads(self.spark, self._at("batches")))
 
-    def rejects(self) -> DataFrame:
-        """Every extract row rejected by a committed load, with its batch."""
-        return self._read_loads("rejects", T.StructType([*TRANSACTIONS_RAW.fields, T.StructField("batch_at", T.TimestampNTZType())]))
+    def _first_entries(self) -> DataFrame:
+        entries = read_loads(self.spark, self._at("batches"), BATCH_LOG)
+        return entries.groupBy("batch_at").agg(F.min_by(F.struct("*"), "load").alias("entry")).select("entry.*")
 
     def batch_log(self) -> DataFrame:
-        """Per committed batch: rows read, ids inserted, updated and rejected, net revenue and profit."""
-        return self._read_loads("batches", BATCH_LOG)
+        """Per batch, as it was first applied: rows read, ids inserted, updated and rejected, net revenue and profit."""
+        return self._first_entries().drop("load")
+
+    def rejects(self) -> DataFrame:
+        """Every rejected extract row of the batches in the log, with its batch."""
+        rejected = read_loads(self.spark, self._at("rejects"), REJECTS)
+        return rejected.join(self._first_entries(), ["batch_at", "load"], "left_semi").select(REJECTS.fieldNames()[:-1])
 
     def pending(self, raw: DataFrame) -> DataFrame:
-        """Extract rows of batches after the last committed one."""
-        last = self.last_batch()
-        return raw if last is None else raw.where(F.col(BATCH) > F.lit(last).cast("timestamp_ntz"))
+        """Extract rows of batches that are not in the batch log."""
+        done = self.batch_log().select(F.col("batch_at").alias(BATCH))
+        return raw.join(done, BATCH, "left_anti").select(raw.columns)
 
     # -- writes --------------------------------------------------------------
-    def _written(self, df: DataFrame, kind: str, load: str) -> DataFrame:
-        path = self._folder(kind, load)
-        df.write.mode("errorifexists").parquet(path)
-        return self.spark.read.schema(df.schema).parquet(path)
-
-    def _months_of(self, incoming: DataFrame, months: dict[str, str]) -> dict[str, str]:
-        """The stored months that hold a sale of ``incoming`` or will take one; the rest need not be read."""
-        month = F.struct("sale_year", "sale_month").alias("month")
-        known = self._read_months(months).join(incoming.select(KEY), KEY, "left_semi")
-        touched = {
-            "/".join(f"{c}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}" for c, v in r.month.asDict().items())
-            for r in known.select(month).unionByName(incoming.select(month)).distinct().collect()
-        }
-        return {m: load for m, load in months.items() if m in touched}
-
-    def _load(self, raw: DataFrame, last_batch: _dt.datetime, kind: str,
-              run_time: Callable[[Column], Column] = batch_run_time) -> DataFrame:
-        """Apply the batches of ``raw`` in order and commit them together; returns their log rows."""
-        last = self.last_commit() or {"version": 0, "months": {}}
-        version, months = last["version"] + 1, last["months"]
-        load = f"load={version:08d}-{uuid.uuid4().hex[:8]}"
-        # The rows that each batch applies feed the table, the rejects and the log, so they are stored once.
-        versions = self._written(batch_versions(raw), "resolved", load)
-        sales, stored = replay_fact_sales(raw, run_time, versions), None
-        if months:
-            incoming = self._written(sales, "incoming", load)
-            stored = self._read_months(self._months_of(incoming, months))
-            sales = merge_into(stored, incoming).select(*FACT_COLUMNS)
+    def _replace_months(self, sales: DataFrame) -> None:
         # Rebalancing splits a busy month over several files and keeps a quiet one in a single file.
-        sales.hint("rebalance", "sale_year", "sale_month").write.mode("errorifexists").partitionBy(
-            "sale_year", "sale_month").parquet(self._folder("sales", load))
-        self._written(rejected_rows(raw, versions), "rejects", load)
-        batches = load_log(raw, run_time, versions, stored).select(*BATCH_LOG.fieldNames())
-        batches = self._written(batches.repartition(1), "batches", load)
-        written = {f"{year}/{month}": load
-                   for year in fs.list_names(self.spark, self._folder("sales", load), directories=True)
-                   for month in fs.list_names(self.spark, os.path.join(self._folder("sales", load), year), directories=True)}
-        record = {
-            "version": version,
-            "load": load,
-            "months": months | written,
-            "last_batch": last_batch.isoformat(),
-            "kind": kind,
-            "committed_at": _dt.datetime.now().isoformat(),
-        }
-        fs.write_text(self.spark, os.path.join(self._commits(), f"{version:08d}.json"), json.dumps(record))
-        log.info("fact_sales version %d committed (%s, last batch %s)", version, kind, record["last_batch"])
-        return batches
-
-    def catch_up(self, raw: DataFrame) -> dict | None:
-        """Apply every pending batch of ``raw`` in one replay and commit them together.
-
-        Each replayed batch's processing time is its own run time, so the
-        result equals applying the batches one at a time.
+        sales.hint("rebalance", "sale_year", "sale_month").write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic").partitionBy("sale_year", "sale_month").parquet(self._at("sales"))
+
+    def _complete_last_load(self) -> None:
+        """Replace the months of a load that stopped after its merged months were written aside."""
+        logged = finished_loads(self.spark, self._at("batches"))
+        for load in finished_loads(self.spark, self._at("merged")):
+            if not logged or load > logged[-1]:
+                self._replace_months(read_loads(self.spark, self._at("merged"), STORED, [load]))
+
+    def _merge(self, incoming: DataFrame, load: str) -> None:
+        """Merge ``incoming``, one row per sale, into the months that hold its sales or will take them."""
+        stored = self._stored()
+        held = stored.join(incoming.select(KEY), KEY, "left_semi").select(sale_month().alias("month"))
+        months = [r.month for r in held.union(incoming.select(sale_month())).distinct().collect()]
+        touched = stored.where(sale_month().isin(months))
+        # A month is only replaced if it gets a row. One without an id stands in for a month that loses all its sales.
+        keepers = touched.select("sale_year", "sale_month").distinct()
+        merged = merge_sales(touched.unionByName(incoming)).unionByName(keepers, allowMissingColumns=True)
+        self._replace_months(append_load(merged.select(STORED.fieldNames()), self._at("merged"), load))
+
+    def load(self, raw: DataFrame, run_time: Callable[[Column], Column] = batch_run_time) -> DataFrame:
+        """Apply all batches of ``raw``, new, old or known ones; returns their log entries.
+
+        ``run_time`` gives a batch's processing time from its extract time.
+        """
+        load = new_load()
+        self._complete_last_load()
+        # The rows that each batch applies feed the table, the rejects and the log, so they are stored once.
+        versions = append_load(batch_versions(raw), self._at("resolved"), load)
+        sales = resolved_sales(raw, run_time, versions)
+        append_load(rejected_rows(raw, versions).withColumn("load", F.lit(load)), self._at("rejects"), load)
+        entries = load_log(raw, run_time, versions, self._stored() if self.is_loaded() else None)
+        entries = entries.withColumn("load", F.lit(load)).repartition(1)
+        made = [self._at("resolved")]
+        if fs.exists(self.spark, self._at("sales")):
+            # Which sales are new shows only before they are merged.
+            entries = append_load(entries, self._at("counted"), load)
+            self._merge(append_load(sales, self._at("incoming"), load), load)
+            made += [self._at(name) for name in ("counted", "incoming", "merged")]
+        else:
+            self._replace_months(sales)
+        logged = append_load(entries, self._at("batches"), load).drop("load")
+        for table in made:
+            fs.delete_tree(self.spark, os.path.join(table, load))
+        log.info("load %s merged into %s", load, self._at("sales"))
+        return logged
+
+    def catch_up(self, raw: DataFrame) -> DataFrame | None:
+        """Apply every batch of ``raw`` that is not in the batch log, in one load; returns their log entries, if any.
+
+        Each batch's processing time is its own run time, so the result equals applying the batches one at a time.
         """
-        todo = self.pending(raw)
-        last_batch = todo.agg(F.max(BATCH)).first()[0]
-        if last_batch is None:
-            return None
-        self._load(todo, last_batch, "replay")
-        return self.last_commit()
+        todo = self.pending(raw) if self.is_loaded() else raw
+        return None if todo.isEmpty() else self.load(todo)
 
     def apply_batch(self, batch_raw: DataFrame, batch_at: _dt.datetime, processed_at: _dt.datetime) -> dict:
-        """Apply one extract batch (all rows with ``extracted_at = batch_at``) and commit it.
+        """Apply one extract batch (all rows with ``extracted_at = batch_at``).
 
         Returns the batch's outcome: rows read, ids inserted, updated and
         rejected, and the net revenue and profit of its enriched rows; zeros
         when the batch has no rows.
         """
-        previous = self.last_batch()
-        last = max(previous, batch_at) if previous else batch_at
-        logged = self._load(batch_raw, last, "batch", lambda _batch: F.lit(processed_at).cast("timestamp_ntz")).first()
-        if logged is None:
-            return {"batch_at": batch_at, **dict.fromkeys(BATCH_LOG.fieldNames()[1:], 0)}
-        return logged.asDict()
+        self.check_reachable()
+        if batch_raw.isEmpty():
+            return {"batch_at": batch_at, **dict.fromkeys(BATCH_LOG.fieldNames()[1:-1], 0)}
+        return self.load(batch_raw, lambda _batch: F.lit(processed_at).cast("timestamp_ntz")).first().asDict()

@@ -40,7 +40,7 @@ def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored sales fact after every extract batch; loaded first when this version of the extract is new."""
     extract = fs.content_version(spark, table_path(data_dir, "transactions_raw"))
     store = FactSalesStore(spark, os.path.join(checkpoint_root(spark), "fact_sales", extract))
-    if store.last_commit() is None:
+    if not store.is_loaded():
         store.catch_up(raw_transactions(spark, data_dir))
     return store.table()
 
@@ -152,7 +152,7 @@ def fact_store(spark: SparkSession, name: str = "fact_sales") -> FactSalesStore:
 
 
 def load_fact_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load every extract batch into a new fact table and read the committed table back."""
+    """Load every extract batch into a new fact table and read the stored table back."""
     store = fact_store(spark)
     store.catch_up(raw_transactions(spark, data_dir))
     return store.table()

@@ -38,6 +38,12 @@ def list_names(spark: SparkSession, folder: str, directories: bool | None = None
     return sorted(names)
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match ``pattern``, where * stands for any part of a name."""
+    fs, p = _fs(spark, pattern)
+    return [status.getPath().toString() for status in fs.globStatus(p) or []]
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file (such as a commit marker) in one create-and-close."""
     fs, p = _fs(spark, path)

@@ -27,14 +27,18 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# The same with all digits of a timestamp, for files that are loaded again.
+EXACT_CSV_OPTIONS = CSV_OPTIONS | {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+
 # Nulls are written as nothing and empty text as a quoted nothing. No text equals
 # this null mark, so reading keeps the two apart; texts may hold line breaks.
 CSV_READ_OPTIONS = {"multiLine": "true", "emptyValue": "", "nullValue": "\u0000"}
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read back a file written with ``CSV_OPTIONS``, value for value."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS, **CSV_READ_OPTIONS).csv(path)
+def read_csv(spark: SparkSession, path: str | list[str], schema: T.StructType,
+             options: dict[str, str] = CSV_OPTIONS) -> DataFrame:
+    """Read back files written with ``options``, value for value."""
+    return spark.read.schema(schema).options(**options, **CSV_READ_OPTIONS).csv(path)
 
 
 def snapshot_name(prefix: str, stamp: _dt.datetime) -> str:

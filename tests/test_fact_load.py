@@ -1,7 +1,9 @@
 import datetime as dt
 import os
+import shutil
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from salesledger.operators.fact_load import load_log, rejected_rows, replay_fact_sales
@@ -56,7 +58,6 @@ def test_batch_by_batch_equals_replay(spark, scratch_dir):
     table = store.table()
     assert table.exceptAll(replay).count() == 0 and replay.exceptAll(table).count() == 0
     assert store.rejects().count() == 2
-    assert store.last_batch() == BATCH_3
     log = {r.batch_at: (r.rows_read, r.inserted, r.updated, r.rejected) for r in store.batch_log().collect()}
     assert log == {BATCH_1: (5, 2, 0, 1), BATCH_2: (3, 1, 2, 0), BATCH_3: (3, 2, 1, 0)}
 
@@ -65,21 +66,19 @@ def test_reapplying_a_batch_changes_only_processed_at(spark, scratch_dir):
     raw = frame(spark, _rows())
     store = FactSalesStore(spark, scratch_dir)
     store.catch_up(raw)
-    before = store.table()
+    before = spark.createDataFrame(store.table().collect(), store.table().schema)
     later = dt.datetime(2025, 4, 1, 3, 0)
     outcome = store.apply_batch(raw.where(F.col("extracted_at") == BATCH_3), BATCH_3, later)
     assert (outcome["inserted"], outcome["updated"]) == (0, 3)
     after = store.table()
-    cols = [c for c in before.columns if c != "processed_at"]
-    assert before.select(cols).exceptAll(after.select(cols)).count() == 0
+    same_rows(before, after, ignored=["processed_at"])
     assert after.where(F.col("processed_at") == later).count() == 3
 
 
-def test_catch_up_resumes_after_the_last_commit(spark, scratch_dir):
+def test_catch_up_applies_the_batches_that_are_missing(spark, scratch_dir):
     raw = frame(spark, _rows())
     store = FactSalesStore(spark, scratch_dir)
     store.catch_up(raw.where(F.col("extracted_at") <= BATCH_2))
-    assert store.last_batch() == BATCH_2
     assert store.batch_log().count() == 2
     assert FactSalesStore(spark, scratch_dir).pending(raw).count() == 3
     store.catch_up(raw)
@@ -115,10 +114,51 @@ def test_a_load_rewrites_only_the_months_it_touches(spark, scratch_dir):
         sale("SALE-NONE", 30.0, 1, ts=None, batch=BATCH_1), sale("SALE-FEB", 20.0, 2, ts=at(2025, 2, 5), batch=BATCH_2),
     ])
     store = FactSalesStore(spark, scratch_dir)
+
+    def files():
+        found = store._stored().select("sale_month", F.input_file_name()).distinct().collect()
+        return {month: name for month, name in found}
+
     store.catch_up(raw.where(F.col("extracted_at") == BATCH_1))
-    before = store.last_commit()["months"]
+    before = files()
     store.catch_up(raw)
-    after = store.last_commit()["months"]
-    assert len(before) == 3 and {m for m in after if after[m] != before[m]} == {"sale_year=2025/sale_month=2"}
-    replay = replay_fact_sales(raw)
-    assert store.table().exceptAll(replay).count() == 0 and replay.exceptAll(store.table()).count() == 0
+    after = files()
+    assert set(after) == {1, 2, None} and {m for m in after if after[m] != before[m]} == {2}
+    same_rows(store.table(), replay_fact_sales(raw))
+
+
+def same_rows(left, right, ignored=()):
+    columns = [c for c in left.columns if c not in ignored]
+    left, right = left.select(columns), right.select(columns)
+    assert left.exceptAll(right).count() == 0 and right.exceptAll(left).count() == 0
+
+
+def test_batches_in_any_order_and_repeated_give_the_same_table(spark, scratch_dir):
+    # An earlier batch that comes later brings the sale's own month, so the sale leaves the month it was stored in.
+    raw = frame(spark, [*_rows(), sale("SALE-E", 5.0, 1, ts=dt.datetime(2025, 1, 9), batch=BATCH_1),
+                        sale("SALE-E", 7.0, 1, ts=dt.datetime(2025, 2, 9), batch=BATCH_3)])
+    store = FactSalesStore(spark, scratch_dir)
+    for batch in (BATCH_3, BATCH_1, BATCH_2, BATCH_1, BATCH_3):
+        store.apply_batch(raw.where(F.col("extracted_at") == batch), batch, batch)
+    same_rows(store.table(), replay_fact_sales(raw))
+    assert store.rejects().count() == 2 and store.batch_log().count() == 3
+
+
+def test_a_load_that_stopped_while_replacing_months_is_completed(spark, scratch_dir, monkeypatch):
+    raw = frame(spark, _rows())
+    store = FactSalesStore(spark, scratch_dir)
+    store.catch_up(raw.where(F.col("extracted_at") == BATCH_1))
+
+    def stop(self, sales):
+        # Spark removes a month before it puts the new one in its place.
+        shutil.rmtree(os.path.join(scratch_dir, "sales", "sale_year=2025"))
+        raise ConnectionError("stopped on purpose")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(FactSalesStore, "_replace_months", stop)
+        with pytest.raises(ConnectionError):
+            store.catch_up(raw.where(F.col("extracted_at") <= BATCH_2))
+    assert store.table().count() == 0
+    FactSalesStore(spark, scratch_dir).catch_up(raw)
+    same_rows(store.table(), replay_fact_sales(raw))
+    assert store.batch_log().count() == 3

@@ -20,8 +20,8 @@ def cents(x: Column) -> Column:
 
 
 def money(x: Column, precision: int = 14) -> Column:
-    """Store a double amount as ``decimal(precision, 2)``."""
-    return x.cast(f"decimal({precision},2)")
+    """Store a double amount as ``decimal(precision, 2)``; null when it has too many digits."""
+    return x.try_cast(f"decimal({precision},2)")
 
 
 def total(x: Column) -> Column:

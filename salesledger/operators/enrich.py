@@ -93,13 +93,14 @@ def enrich_transactions(
     """Enrich every raw sale and return the 31 fact columns (plus any ``keep`` columns).
 
     ``processed_at`` is one processing time for the whole run, or a column when
-    each extract batch carries its own run time.
+    each extract batch carries its own run time. A value too large for its fact
+    column becomes null, which the not-null checks count.
     """
     at = processed_at if isinstance(processed_at, Column) else F.lit(processed_at).cast("timestamp_ntz")
     enriched = add_measures(add_calendar(df), cost_ratio).withColumns({
         "unit_price_ghs": money(F.col("unit_price_ghs"), 12),
-        "quantity": F.col("quantity").cast("smallint"),
-        "discount_pct": F.col("discount_pct").cast("decimal(5,2)"),
+        "quantity": F.col("quantity").try_cast("smallint"),
+        "discount_pct": F.col("discount_pct").try_cast("decimal(5,2)"),
         "processed_at": at,
     })
     return enriched.select(*FACT_COLUMNS, *keep)

@@ -9,6 +9,10 @@ customers are tracked the same way, one level down, by counting each
 non-zero. Every window here is partitioned by a sale, a (category,
 customer) pair or a category, and holds at most one row per batch, so no
 group can grow with the number of rows.
+
+Each step can start from a state that earlier batches left: the sales, pairs
+and categories as they stood. A state enters as one more row before the first
+batch.
 """
 
 from __future__ import annotations
@@ -20,78 +24,102 @@ from salesledger.functions.money import share_pct
 from salesledger.functions.text import clean_id, clean_label
 from salesledger.operators.fact_load import BATCH, KEY, applied_rows
 
-def _zero():
-    return F.lit(0).cast("bigint")
+MONEY = "decimal(38,2)"
+
+
+def _zero(kind: str = "bigint"):
+    return F.lit(0).cast(kind)
 
 
-def staged_changes(raw: DataFrame) -> DataFrame:
-    """Per applied (sale, batch): the sale's staged category and customer and its change to the mart."""
-    versions = applied_rows(raw).select(KEY, BATCH, "category", "customer_id", "net_revenue_ghs")
+def staged_changes(raw: DataFrame, sales: DataFrame | None = None) -> DataFrame:
+    """Per applied (sale, batch): category, customer and net as staged, and the change in rows and net it makes.
+
+    ``sales`` may give earlier results of this function, from which each sale goes on.
+    """
+    versions = applied_rows(raw).select(
+        KEY, BATCH, clean_label(F.col("category")).alias("category"), clean_id(F.col("customer_id")).alias("customer_id"),
+        "net_revenue_ghs", F.lit(False).alias("_known"))
+    if sales is not None:
+        latest = F.max_by(F.struct(BATCH, "category", "customer_id", "net_revenue_ghs"), BATCH).alias("_last")
+        touched = sales.join(versions.select(KEY).distinct(), KEY, "left_semi").groupBy(KEY).agg(latest)
+        versions = versions.unionByName(touched.select(KEY, "_last.*", F.lit(True).alias("_known")))
     by_sale = Window.partitionBy(KEY).orderBy(BATCH)
     since_insert = by_sale.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     staged = F.coalesce(F.col("net_revenue_ghs") > 0, F.lit(False))
     with_state = versions.select(
-        KEY, BATCH,
-        clean_label(F.first("category").over(since_insert)).alias("category"),
-        clean_id(F.first("customer_id").over(since_insert)).alias("customer_id"),
+        KEY, BATCH, "_known", "net_revenue_ghs",
+        F.first("category").over(since_insert).alias("category"),
+        F.first("customer_id").over(since_insert).alias("customer_id"),
         staged.cast("bigint").alias("_in"),
-        F.when(staged, F.col("net_revenue_ghs")).otherwise(F.lit(0).cast("decimal(14,2)")).alias("_net"),
+        F.when(staged, F.col("net_revenue_ghs")).otherwise(_zero("decimal(14,2)")).alias("_net"),
     )
-    previous_in = F.coalesce(F.lag("_in").over(by_sale), _zero())
-    previous_net = F.coalesce(F.lag("_net").over(by_sale), F.lit(0).cast("decimal(14,2)"))
     return with_state.select(
-        "category", "customer_id", BATCH,
-        (F.col("_in") - previous_in).alias("d_rows"),
-        (F.col("_net") - previous_net).alias("d_net"),
-    )
+        KEY, BATCH, "_known", "category", "customer_id", "net_revenue_ghs",
+        (F.col("_in") - F.coalesce(F.lag("_in").over(by_sale), _zero())).alias("d_rows"),
+        (F.col("_net") - F.coalesce(F.lag("_net").over(by_sale), _zero("decimal(14,2)"))).alias("d_net"),
+    ).where(~F.col("_known")).drop("_known")
 
 
-def customer_changes(changes: DataFrame) -> DataFrame:
-    """Per (category, batch): customers who gained their first staged sale minus those who lost their last."""
-    per_pair = (
-        changes.where(F.col("customer_id").isNotNull())
-        .groupBy("category", "customer_id", BATCH).agg(F.sum("d_rows").alias("_d"))
-    )
-    by_pair = Window.partitionBy("category", "customer_id").orderBy(BATCH)
-    running = per_pair.withColumn("_n", F.sum("_d").over(by_pair.rowsBetween(Window.unboundedPreceding, 0)))
+def pair_changes(changes: DataFrame) -> DataFrame:
+    """Change in staged sales per (category, customer, batch)."""
+    return changes.where(F.col("customer_id").isNotNull()).groupBy("category", "customer_id", BATCH).agg(
+        F.sum("d_rows").alias("d_rows"))
+
+
+def customer_changes(pairs: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """Per (category, batch): customers who gained their first staged sale minus those who lost their last.
+
+    ``earlier`` may give the pair changes of all earlier batches.
+    """
+    if earlier is not None:
+        same = (earlier["category"].eqNullSafe(F.col("_c"))) & (earlier["customer_id"] == F.col("_id"))
+        touched = pairs.select(F.col("category").alias("_c"), F.col("customer_id").alias("_id")).distinct()
+        counted = earlier.join(touched, same, "left_semi").groupBy("category", "customer_id").agg(F.sum("d_rows").alias("d_rows"))
+        # Without a batch it sorts before all of them.
+        pairs = pairs.unionByName(counted, allowMissingColumns=True)
+    by_pair = Window.partitionBy("category", "customer_id").orderBy(F.col(BATCH).asc_nulls_first())
+    running = pairs.withColumn("_n", F.sum("d_rows").over(by_pair.rowsBetween(Window.unboundedPreceding, 0)))
     present = (F.col("_n") > 0).cast("bigint")
     was_present = F.coalesce(F.lag((F.col("_n") > 0).cast("bigint")).over(by_pair), _zero())
-    return running.select("category", BATCH, (present - was_present).alias("d_customers"))
+    return running.select("category", BATCH, (present - was_present).alias("d_customers")).where(F.col(BATCH).isNotNull())
 
 
-def category_mart_by_batch(raw: DataFrame) -> DataFrame:
-    """``(batch_at, category)`` rows of the category mart as it stands after each batch."""
-    changes = staged_changes(raw)
+def category_totals(changes: DataFrame, customers: DataFrame, batches: DataFrame, before: DataFrame | None = None) -> DataFrame:
+    """(batch_at, category, total_transactions, unique_customers, net) after each of ``batches``.
+
+    ``before`` may give the rows of the last earlier batch.
+    """
+    amounts = ("total_transactions", "unique_customers", "net")
     deltas = (
-        changes.select("category", BATCH, "d_rows", "d_net", _zero().alias("d_customers"))
-        .unionByName(customer_changes(changes).select(
-            "category", BATCH, _zero().alias("d_rows"), F.lit(0).cast("decimal(14,2)").alias("d_net"), "d_customers"))
-        .groupBy("category", BATCH)
-        .agg(F.sum("d_rows").alias("d_rows"), F.sum("d_net").alias("d_net"), F.sum("d_customers").alias("d_customers"))
-    )
-    every = Window.partitionBy()
-    calendar = raw.select(BATCH).distinct().select(
-        BATCH, (F.row_number().over(every.orderBy(BATCH)) - 1).alias("_i"), F.count("*").over(every).alias("_n")
+        changes.select("category", BATCH, F.col("d_rows").alias(amounts[0]), _zero().alias(amounts[1]), F.col("d_net").cast(MONEY).alias("net"))
+        .unionByName(customers.select("category", BATCH, _zero().alias(amounts[0]), F.col("d_customers").alias(amounts[1]), _zero(MONEY).alias("net")))
+        .groupBy("category", BATCH).agg(*[F.sum(a).cast(MONEY if a == "net" else "bigint").alias(a) for a in amounts])
     )
-    indexed = deltas.join(calendar, BATCH)
+    calendar = batches.select(BATCH, (F.row_number().over(Window.partitionBy().orderBy(BATCH)) - 1).alias("_i"))
+    indexed = deltas.join(calendar, BATCH).select("category", "_i", *amounts)
+    if before is not None:
+        indexed = indexed.unionByName(before.select("category", F.lit(-1).alias("_i"), *amounts))
     by_category = Window.partitionBy("category").orderBy("_i")
     so_far = by_category.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    state = indexed.select(
-        "category", "_i",
-        F.coalesce(F.lead("_i").over(by_category), F.col("_n")).alias("_until"),
-        F.sum("d_rows").over(so_far).alias("total_transactions"),
-        F.sum("d_customers").over(so_far).alias("unique_customers"),
-        F.sum("d_net").over(so_far).alias("_net"),
-    )
+    state = indexed.select("category", "_i", F.lead("_i").over(by_category).alias("_next"), *[
+        F.sum(a).over(so_far).cast(MONEY if a == "net" else "bigint").alias(a) for a in amounts])
+    until = F.coalesce("_next", F.lit(batches.count()))
     spread = state.where("total_transactions > 0").select(
-        "category", F.explode(F.sequence(F.col("_i"), F.col("_until") - 1)).alias("_i"),
-        "total_transactions", "unique_customers", "_net",
-    )
-    rows = spread.join(calendar.drop("_n"), "_i")
-    return rows.select(
-        F.col(BATCH).alias("batch_at"), "category",
-        F.col("total_transactions").cast("bigint").alias("total_transactions"),
-        F.col("unique_customers").cast("bigint").alias("unique_customers"),
-        F.col("_net").cast("double").alias("total_net_revenue_ghs"),
-        share_pct(F.col("_net"), F.sum("_net").over(Window.partitionBy(BATCH))).alias("revenue_share_pct"),
+        "category", F.explode(F.sequence(F.col("_i"), until - 1)).alias("_i"), *amounts)
+    return spread.join(calendar, "_i").select(F.col(BATCH).alias("batch_at"), "category", *amounts)
+
+
+def with_shares(totals: DataFrame) -> DataFrame:
+    """The mart's columns, with each category's share of its batch."""
+    return totals.select(
+        "batch_at", "category", "total_transactions", "unique_customers",
+        F.col("net").cast("double").alias("total_net_revenue_ghs"),
+        share_pct(F.col("net"), F.sum("net").over(Window.partitionBy("batch_at"))).alias("revenue_share_pct"),
     )
+
+
+def category_mart_by_batch(raw: DataFrame) -> DataFrame:
+    """``(batch_at, category)`` rows of the category mart as it stands after each batch, from the first one on."""
+    changes = staged_changes(raw)
+    customers = customer_changes(pair_changes(changes))
+    return with_shares(category_totals(changes, customers, raw.select(BATCH).distinct()))

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesledger.functions.text import clean_label
@@ -51,13 +50,31 @@ def risk_model() -> Pipeline:
     return Pipeline(stages=[*indexers, encoder, assembler, classifier])
 
 
+def return_probability(model: PipelineModel) -> Column:
+    """The fitted model as one expression over the order features.
+
+    Each label has a weight, and the last weight of a column is that of labels which were not seen in the past.
+    """
+    *indexers, encoder, _, classifier = model.stages
+    weights = iter(classifier.coefficients.toArray().tolist())
+    score = F.lit(classifier.intercept)
+    for name in NUMERIC:
+        score += F.col(name) * next(weights)
+    for name, indexer, size in zip(CATEGORICAL, indexers, encoder.categorySizes, strict=True):
+        *known, unseen = [next(weights) for _ in range(size)]
+        weight = F.lit(unseen)
+        for label, value in zip(indexer.labels, known, strict=True):
+            weight = F.when(F.col(name) == label, value).otherwise(weight)
+        score += weight
+    return 1 / (1 + F.exp(-score))
+
+
 def return_risk_scores(fact_orders: DataFrame, fact_items: DataFrame) -> DataFrame:
     """Each open order's probability of being returned, learned from completed and returned orders."""
     features = materialize(order_features(fact_orders, fact_items))
     training = features.where(F.col("label").isNotNull())
     model = risk_model().fit(training)
-    scored = model.transform(features.where("is_open"))
-    return scored.select(
+    return features.where("is_open").select(
         "order_id", "customer_id", "order_status",
-        F.round(vector_to_array("probability")[1], 4).alias("return_probability"),
+        F.round(return_probability(model), 4).alias("return_probability"),
     ).orderBy(F.col("return_probability").desc(), "order_id")

@@ -158,15 +158,6 @@ def load_fact_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.table()
 
 
-def incremental_mart_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The category mart after every batch, stored partitioned by batch and read back."""
-    from salesledger.operators.incremental_mart import category_mart_by_batch
-
-    path = work_folder(spark, "category_mart_by_batch")
-    category_mart_by_batch(raw_transactions(spark, data_dir)).write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path).orderBy("batch_at", F.col("total_net_revenue_ghs").desc())
-
-
 def approx_unique_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
     from salesledger.operators.approx import approx_unique_customers
 

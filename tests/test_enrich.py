@@ -79,3 +79,12 @@ def test_calendar_fields(spark):
 def test_plan_stays_in_the_jvm(spark):
     plan = enrich_transactions(frame(spark, [sale("SALE-1")]), AT)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_values_too_large_for_their_column_are_null(spark):
+    rows = [sale("SALE-1", 10.0, 40_000), sale("SALE-2", 10.0, 1, 0.0, 200.0), sale("SALE-3", 1e13, 1), sale("SALE-4", 10.0, 1, 1e4)]
+    many, ratio, price, discount = enrich_transactions(frame(spark, rows), AT).orderBy("transaction_id").collect()
+    assert many.quantity is None and many.net_revenue_ghs == Decimal("400000.00")
+    assert ratio.profit_margin_pct is None and ratio.cost_ghs == Decimal("2000.00")
+    assert price.unit_price_ghs is None and price.net_revenue_ghs is None
+    assert discount.discount_pct is None

@@ -32,6 +32,14 @@ def test_mistyped_fields_are_null(spark, payload, field):
     assert row[field] is None
 
 
+@pytest.mark.parametrize(("payload", "field", "value"), [
+    ('{"quantity": 5, "extra": {"quantity": "a"}}', "quantity", 5), ('{"category": 5, "extra": {"category": "x"}}', "category", None),
+    ('{"extra": [{"category": 1}], "category": "x"}', "category", "x"), ('{"my category": "y", "x category": 1}', "category", None),
+])
+def test_fields_inside_other_fields_do_not_count(spark, payload, field, value):
+    assert parse_sale_events(messages(spark, payload)).first()[field] == value
+
+
 def test_typed_fields_and_very_large_amounts(spark):
     events = enrich_events(parse_sale_events(messages(
         spark, GOOD, '{"gross_revenue": 1e14, "net_revenue": 1e14, "gross_profit": 1e40, "category": "x"}')))

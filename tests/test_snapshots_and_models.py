@@ -9,7 +9,7 @@ from salesledger.operators.forecast import monthly_revenue_forecast
 from salesledger.operators.incremental_mart import category_mart_by_batch
 from salesledger.operators.fact_load import replay_fact_sales
 from salesledger.operators.marts import mart_sales_by_category
-from salesledger.operators.return_risk import order_features, return_risk_scores
+from salesledger.operators.return_risk import order_features, return_probability, return_risk_scores, risk_model
 from salesledger.operators.segments import customer_segments
 from salesledger.operators.staging import stage_sales
 from salesledger.sources.schemas import FACT_ORDERS
@@ -108,6 +108,10 @@ def test_return_risk_learns_a_planted_signal(spark):
     assert set(scores) == {1000, 1001} and scores[1000] > scores[1001]
     features = order_features(orders, item_df)
     assert features.where("label is null").count() == 2
+    model = risk_model().fit(features.where("label is not null"))
+    strange = features.where("is_open").withColumn("payment", F.concat("payment", F.lit(" new"))).unionByName(features)
+    for row in model.transform(strange).withColumn("ours", return_probability(model)).collect():
+        assert row.ours == pytest.approx(row.probability[1])
 
 
 def test_segments_separate_loyal_and_lapsed_customers(spark):

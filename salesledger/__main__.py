@@ -10,10 +10,11 @@ from __future__ import annotations
 import argparse
 import sys
 
-from salesledger.plans import daily_batch, live_sales, marts_refresh, order_runs, order_system, quality_runs, store_sales
+from salesledger.plans import daily_batch, fallback, history, live_sales, marts_refresh, order_runs, order_system
+from salesledger.plans import quality_runs, store_sales
 from salesledger.session import build_session
 
-MODULES = (store_sales, order_system, order_runs, quality_runs, live_sales, daily_batch, marts_refresh)
+MODULES = (store_sales, order_system, order_runs, quality_runs, live_sales, daily_batch, fallback, history, marts_refresh)
 
 
 def jobs() -> dict:

@@ -6,10 +6,11 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from salesledger.operators import order_analysis
 from salesledger.operators import order_reports as R
 from salesledger.operators.order_facts import build_fact_items, build_fact_orders, completed_items, returned_orders
 from salesledger.plans.order_runs import write_report
-from salesledger.session import work_folder
+from salesledger.session import materialize, work_folder
 from salesledger.sources.order_model import read_order_model, read_order_tables, read_report
 from salesledger.sources.schemas import FACT_ORDERS
 from salesledger.sources.snapshots import read_csv
@@ -128,3 +129,14 @@ def return_risk_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
     m = read_order_tables(spark, data_dir)
     items = build_fact_items(m.order_items, m.products)
     return return_risk_scores(build_fact_orders(m.orders, items, m.salespersons), items)
+
+
+def product_affinity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products bought together more often than by chance, over all completed orders."""
+    baskets = materialize(completed(spark, data_dir).select("order_id", "product_id").distinct())
+    return order_analysis.product_affinity(baskets)
+
+
+def customer_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Returning customers and their spending, by the month of their first order."""
+    return order_analysis.customer_retention(fact_orders(spark, data_dir)).orderBy("cohort_month", "months_since")

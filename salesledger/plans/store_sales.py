@@ -187,3 +187,10 @@ def extract_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     from salesledger.sources.transactions import extract_report
 
     return extract_report(raw_transactions(spark, data_dir))
+
+
+def stale_sales_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored sales that a later correction left with an old profit, label or flag."""
+    from salesledger.operators.stale_sales import stale_sales
+
+    return stale_sales(fact_sales(spark, data_dir), raw_transactions(spark, data_dir))

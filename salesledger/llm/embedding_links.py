@@ -20,7 +20,8 @@ from salesledger.llm.components import connected_components, stored
 from salesledger.session import work_folder
 
 BLOCK = 3000
-MOST_PIVOTS = 64
+# Every table gets a few pivots, and one more for each so many distinct vectors.
+LEAST_PIVOTS, VECTORS_PER_PIVOT = 3, 25_000
 PLACED = {"label": pa.string(), "cell": pa.int32(), "home": pa.bool_(), "class": pa.int64(), "n": pa.int64(), "vector": pa.binary()}
 
 
@@ -115,7 +116,7 @@ def similar_embeddings(vectors: DataFrame, cosine: float = 0.93) -> DataFrame:
         "vec_id", F.when(usable, F.xxhash64("label", values)).alias("class"), F.when(usable, F.col("label").cast("string")).alias("label"),
         F.when(usable, values).alias("vector")), folder, "rows")
     classes = stored(rows.where("class IS NOT NULL").groupBy("class", "label", "vector").agg(F.count("*").alias("n")), folder, "classes")
-    count = min(MOST_PIVOTS, classes.count() // 10_000)
+    count = LEAST_PIVOTS + classes.count() // VECTORS_PER_PIVOT
     pivots = [r[0] for r in classes.orderBy("class").select("vector").limit(count).collect()]
     placed = stored(classes.select("label", "class", "n", "vector").mapInArrow(
         _place(pivots, math.sqrt(2 - 2 * cosine)), "label string, cell int, home boolean, class bigint, n bigint, vector binary"),

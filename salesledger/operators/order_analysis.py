@@ -1,4 +1,4 @@
-"""Analyses of completed orders: which products sell together, and which customers come back."""
+"""Analyses of completed orders: products that sell together, customers who come back, and what moved revenue."""
 
 from __future__ import annotations
 
@@ -63,7 +63,31 @@ def customer_retention(fact_orders: DataFrame) -> DataFrame:
         half_up_quotient(F.col("customers"), size, 1, times=100).alias("retention_pct"))
 
 
-# Reference SQL (DuckDB) of both analyses over the order tables.
+def revenue_change_drivers(items: DataFrame, fact_orders: DataFrame) -> DataFrame:
+    """Why each month's completed revenue differs from the same month a year earlier: volume, price and product mix.
+
+    ``items`` are completed order lines. The price effect compares mean prices of products sold in both months; what
+    neither it nor the number of units explains is mix. Lines without a month or net revenue, and lines with no units,
+    are left out.
+    """
+    months = fact_orders.where(F.col("order_month").isNotNull()).select("order_id", "order_year", "order_month")
+    sold = items.where("net_revenue IS NOT NULL AND quantity >= 1").join(months, "order_id").groupBy(
+        "order_year", "order_month", "product_id").agg(F.sum("quantity").alias("u1"), F.sum("net_revenue").alias("r1"))
+    earlier = sold.select((F.col("order_year") + 1).alias("order_year"), "order_month", "product_id",
+                          F.col("u1").alias("u0"), F.col("r1").alias("r0"))
+    both = sold.join(earlier, ["order_year", "order_month", "product_id"], "full")
+    price = F.col("r1").cast("double") - F.col("u1") * F.col("r0").cast("double") / F.col("u0")
+    total = both.groupBy("order_year", "order_month").agg(
+        *[F.sum(c).alias(c) for c in ("u1", "u0")], *[F.sum(c).cast("double").alias(c) for c in ("r1", "r0")],
+        F.coalesce(F.sum(price), F.lit(0.0)).alias("price_effect"))
+    volume = (F.col("u1") - F.col("u0")) * F.col("r0") / F.col("u0")
+    return total.where("u1 IS NOT NULL AND u0 IS NOT NULL").select(
+        "order_year", "order_month", F.col("r1").alias("net_revenue"), F.col("r0").alias("prior_revenue"),
+        volume.alias("volume_effect"), "price_effect",
+        (F.col("r1") - F.col("r0") - volume - F.col("price_effect")).alias("mix_effect"))
+
+
+# Reference SQL (DuckDB) of the analyses over the order tables.
 PRODUCT_AFFINITY_SQL = "WITH " + _sql_fact_ctes() + """,
 baskets AS (
   SELECT DISTINCT order_id, product_id FROM items
@@ -87,3 +111,23 @@ SELECT cohort_month, CAST(date_diff('month', cohort_month, m) AS INTEGER) AS mon
        count(DISTINCT customer_id) AS customers, count(*) AS orders, CAST(sum(total_net) AS DOUBLE) AS net_revenue,
        round(CAST(100 * count(DISTINCT customer_id) AS DECIMAL(18,6)) / cohort_size, 1) AS retention_pct
 FROM done JOIN sizes USING (cohort_month) GROUP BY cohort_month, m, cohort_size"""
+
+REVENUE_CHANGE_DRIVERS_SQL = "WITH " + _sql_fact_ctes() + """,
+sold AS (
+  SELECT order_year AS y, order_month AS m, product_id, sum(quantity) AS u, CAST(sum(net_revenue) AS DOUBLE) AS r
+  FROM items JOIN fact_orders USING (order_id)
+  WHERE order_status = 'Completed' AND order_month IS NOT NULL AND net_revenue IS NOT NULL AND quantity >= 1
+  GROUP BY y, m, product_id
+),
+months AS (SELECT y, m, sum(u) AS u, sum(r) AS r FROM sold GROUP BY y, m),
+prices AS (
+  SELECT a.y, a.m, sum(a.r - a.u * b.r / b.u) AS price_effect
+  FROM sold a JOIN sold b ON b.y = a.y - 1 AND b.m = a.m AND b.product_id = a.product_id GROUP BY a.y, a.m
+),
+effects AS (
+  SELECT a.y, a.m, a.r AS r1, b.r AS r0, (a.u - b.u) * b.r / b.u AS volume, coalesce(price_effect, 0) AS price
+  FROM months a JOIN months b ON b.y = a.y - 1 AND b.m = a.m LEFT JOIN prices p ON p.y = a.y AND p.m = a.m
+)
+SELECT y AS order_year, m AS order_month, round(r1, 2) AS net_revenue, round(r0, 2) AS prior_revenue,
+       volume AS volume_effect, price AS price_effect, r1 - r0 - volume - price AS mix_effect
+FROM effects"""

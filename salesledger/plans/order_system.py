@@ -5,10 +5,12 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesledger.operators import order_analysis
 from salesledger.operators import order_reports as R
 from salesledger.operators.order_facts import build_fact_items, build_fact_orders, completed_items, returned_orders
+from salesledger.operators.reorder import reorder_plan, weekly_demand
 from salesledger.plans.order_runs import write_report
 from salesledger.session import materialize, work_folder
 from salesledger.sources.order_model import read_order_model, read_order_tables, read_report
@@ -140,3 +142,16 @@ def product_affinity_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Returning customers and their spending, by the month of their first order."""
     return order_analysis.customer_retention(fact_orders(spark, data_dir)).orderBy("cohort_month", "months_since")
+
+
+def revenue_change_drivers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume, price and mix effects behind each month's change in revenue within a year."""
+    return order_analysis.revenue_change_drivers(completed(spark, data_dir), fact_orders(spark, data_dir)).orderBy(
+        "order_year", "order_month")
+
+
+def stock_reorder_plan_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What to order of each catalog product and when, most urgent first."""
+    demand = weekly_demand(completed(spark, data_dir), fact_orders(spark, data_dir))
+    return reorder_plan(demand, read_order_tables(spark, data_dir).products).orderBy(
+        F.col("order_in_weeks").asc_nulls_last(), F.col("order_quantity").desc(), "product_id")

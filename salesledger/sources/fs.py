@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def _fs(spark: SparkSession, path: str):
@@ -19,10 +20,14 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def content_version(spark: SparkSession, path: str) -> str:
-    """A short text that changes when the file or folder at ``path`` is replaced, grows or shrinks."""
+    """A short text that changes when the file at ``path``, or any file below a folder, is added, removed or replaced."""
     fs, p = _fs(spark, path)
-    size, top = fs.getContentSummary(p), fs.getFileStatus(p)
-    known = (str(fs.makeQualified(p)), size.getLength(), size.getFileCount(), top.getModificationTime())
+    top = fs.getFileStatus(p)
+    known = [str(fs.makeQualified(p)), top.getLen(), top.getModificationTime()]
+    if top.isDirectory():
+        # Spark lists the files in parallel and reads none of them.
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+        known += files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
     return hashlib.sha256(repr(known).encode()).hexdigest()[:16]
 
 

@@ -6,6 +6,7 @@ from salesledger.operators.fact_load import replay_fact_sales
 from salesledger.plans.marts_refresh import refresh_marts, stored_mart
 from salesledger.plans.quality_runs import run_quality_report
 from salesledger.plans.store_sales import fact_sales
+from salesledger.sources.fs import content_version
 from tests.rows import frame, sale
 
 
@@ -31,6 +32,18 @@ def test_quality_run_stores_its_report_and_status(spark, scratch_dir):
     assert failed["fact_sales", "not_null", "net_revenue_ghs"] == 1
 
 
+def test_a_replaced_file_changes_the_version(spark, scratch_dir):
+    nested = os.path.join(scratch_dir, "a", "b")
+    os.makedirs(nested)
+    versions = set()
+    for seconds, name in ((1, "x"), (2, "x"), (2, "y"), (2, "y")):
+        with open(os.path.join(nested, name), "w", encoding="utf-8") as file:
+            file.write("same")
+        os.utime(os.path.join(nested, name), (seconds, seconds))
+        versions.add(content_version(spark, scratch_dir))
+    assert len(versions) == 3
+
+
 def test_the_fact_table_is_loaded_again_when_the_extract_changes(spark, scratch_dir):
     path = os.path.join(scratch_dir, "transactions_raw.parquet")
     frame(spark, [sale("SALE-1", 10.0, 1)]).write.parquet(path)

@@ -177,12 +177,14 @@ def choose_prefix(codes: np.ndarray, size: int, percent: int) -> tuple[int, int]
     """(matches, length): how many shared shingles to ask for, and how many codes to look at for that.
 
     The cost of a prefix is the holders that its shingles list plus the
-    candidates left to verify, fewer when more matches are asked for.
+    candidates left to verify, fewer when more matches are asked for. No more
+    are asked for than the least that the document shares with a partner.
     """
-    shortest = size - -(-percent * size // 100) + 1 - (size - len(codes))
+    least = -(-percent * size // 100)
+    shortest = len(codes) - least + 1
     holders = np.cumsum(2.0 ** ((codes >> np.uint64(56)).astype(float) / 8))
     best = None
-    for matches in range(1, MOST_MATCHES + 1):
+    for matches in range(1, min(MOST_MATCHES, least) + 1):
         length = min(shortest + matches - 1, len(codes))
         cost = holders[length - 1] * (1 + size / 16 / matches)
         if best is None or cost < best[0]:

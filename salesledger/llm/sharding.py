@@ -48,18 +48,31 @@ def hilbert_index(levels: list, bits: int):
     return index
 
 
-def ordinal(column: str, data_type: str) -> Column:
-    """A number that orders like the column: texts by their first seven bytes, null as -1."""
-    if data_type == "string":
-        head = F.rpad(F.hex(F.substring(F.encode(column, "UTF-8"), 1, 7)), 14, "0")
-        return F.coalesce(F.conv(head, 16, 10).cast("double"), F.lit(-1.0))
-    return F.coalesce(F.col(column).cast("double"), F.lit(-1.0))
+def text_edges(rows: DataFrame, column: str, levels: int) -> list[str]:
+    """At most ``levels`` - 1 values that cut the distinct texts of a column into ranges of about equal number."""
+    values = rows.select(F.col(column).alias("value")).where("value IS NOT NULL").distinct()
+    ranges = values.repartitionByRange(levels, "value").groupBy(F.spark_partition_id()).agg(F.min("value"))
+    edges = sorted(edge for _, edge in ranges.collect())
+    return edges[:: max(1, -(-len(edges) // (levels - 1)))]
+
+
+def ordinal(rows: DataFrame, column: str, levels: int) -> Column:
+    """A number that orders like the column; null as -1. Texts are told apart by the range of whole texts they fall in."""
+    kind, value = dict(rows.dtypes)[column], F.col(column)
+    if kind == "string":
+        edges = F.array(*[F.lit(edge) for edge in text_edges(rows, column, levels)]).cast("array<string>")
+        number = F.when(value.isNotNull(), F.size(F.filter(edges, lambda edge: edge <= value)))
+    elif kind == "date":
+        number = F.unix_date(value)
+    else:
+        number = value.cast("timestamp") if kind == "timestamp_ntz" else value
+    return F.coalesce(number.cast("double"), F.lit(-1.0))
 
 
 def hilbert_shards(rows: DataFrame, dimensions: list[str], shards: int, ties: list[str], bits: int = 6) -> DataFrame:
     """``rows`` with ``shard`` (0 to ``shards`` - 1) and ``slot`` (position in the shard), in curve order.
 
-    Each dimension is quantised at its own quantiles over all rows, to at most
+    Dimensions may be numbers, texts, dates or times. Each is quantised at its own quantiles over all rows, to at most
     2**``bits`` levels. Row counts of the shards differ by one at most. ``ties``
     order the rows of one cell, and let a cell with many rows spread over
     tasks; rows equal in them too may take any order among each other.
@@ -69,8 +82,8 @@ def hilbert_shards(rows: DataFrame, dimensions: list[str], shards: int, ties: li
     partition is gathered. Nulls sort first; a column of ``rows`` named shard or
     slot is replaced; no rows give none.
     """
-    spark, types = rows.sparkSession, dict(rows.dtypes)
-    values = [ordinal(name, types[name]) for name in dimensions]
+    spark = rows.sparkSession
+    values = [ordinal(rows, name, 2**bits) for name in dimensions]
     steps = [step / 2**bits for step in range(1, 2**bits)]
     cuts = rows.select([F.percentile_approx(v, steps, 10_000).alias(f"d{i}") for i, v in enumerate(values)]).first()
     edges = [sorted(set(cut or [])) for cut in cuts]

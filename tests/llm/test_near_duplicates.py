@@ -18,12 +18,12 @@ def plain_set(text, width=5):
     return {tuple(words[i : i + width]) for i in range(max(1, len(words) - width + 1))} if words else set()
 
 
-def brute_force(rows):
+def brute_force(rows, percent=75):
     sets = [plain_set(text) for _, text in rows]
     group = list(range(len(rows)))
     for i, a in enumerate(sets):
         for j, b in enumerate(sets[:i]):
-            if a and b and 100 * len(a & b) >= 75 * len(a | b) and group[i] != group[j]:
+            if a and b and 100 * len(a & b) >= percent * len(a | b) and group[i] != group[j]:
                 old, new = group[i], group[j]
                 group = [new if g == old else g for g in group]
     least = {g: min(rows[i][0] for i in range(len(rows)) if group[i] == g) for g in set(group)}
@@ -56,6 +56,19 @@ def test_groups_match_brute_force(spark, monkeypatch, seed, block):
     assert sorted(tuple(r) for r in near_duplicates(df).collect()) == brute_force(rows)
 
 
+@pytest.mark.parametrize("percent", [50, 75, 90])
+def test_short_texts_share_few_shingles(spark, percent):
+    rng = random.Random(percent)
+    rows = []
+    for i in range(700):
+        words = [f"v{rng.randrange(60)}_{w}" for w in range(rng.randint(5, 13))] if i % 4 == 0 else list(words)
+        if i % 4:
+            words[rng.choice([0, -1])] = f"x{rng.randrange(3)}"
+        rows.append((i, " ".join(words)))
+    df = spark.createDataFrame(rows, "doc_id bigint, text string")
+    assert sorted(tuple(r) for r in near_duplicates(df, percent=percent).collect()) == brute_force(rows, percent)
+
+
 def test_large_families_are_compared_two_blocks_at_a_time(spark, monkeypatch):
     monkeypatch.setattr(module, "BLOCK_MEMBERS", 50)
     rows = [(1, i, 10, 1, [i], b"", i % 3 == 0) for i in range(600)] + [(2, 1000 + i, 10, 1, [i], b"", i > 0) for i in range(9)]

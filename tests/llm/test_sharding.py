@@ -1,3 +1,4 @@
+import datetime as dt
 import itertools
 
 import numpy as np
@@ -29,6 +30,17 @@ def test_shards_are_even_gapless_and_narrow(spark):
     assert (spans < 700).sum() >= 8
 
 
+def test_long_shared_beginnings_and_dates_still_separate(spark):
+    start = dt.date(2024, 1, 1)
+    rows = [(i, f"https://www.example.com/archive/{i * 7 % 400:03d}", start + dt.timedelta(days=i * 11 % 366),
+             dt.datetime(2024, 1, 1) + dt.timedelta(hours=i)) for i in range(1600)]
+    df = spark.createDataFrame(rows, "doc_id bigint, url string, day date, at timestamp_ntz")
+    for dimensions in (["url", "day"], ["url"], ["day", "at"]):
+        shards = hilbert_shards(df, dimensions, 16, ["doc_id"]).toPandas().groupby("shard")
+        for name, parts in zip(dimensions, (4, 4) if len(dimensions) == 2 else (16,), strict=True):
+            assert shards[name].nunique().mean() < 2.2 * df.select(name).distinct().count() / parts
+
+
 def test_few_rows_and_no_rows(spark):
     df = spark.createDataFrame([(1, "a"), (2, "a"), (3, "a")], "doc_id bigint, source string")
     out = hilbert_shards(df, ["source"], 16, ["doc_id"]).collect()

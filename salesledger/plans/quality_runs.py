@@ -6,7 +6,6 @@ import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from salesledger.operators import quality as Q
 from salesledger.operators.staging import stage_sales

@@ -2,7 +2,6 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from salesledger.operators.enrich import enrich_transactions
 from salesledger.sources.schemas import FACT_SALES

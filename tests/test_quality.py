@@ -2,6 +2,8 @@ from pyspark.sql import functions as F
 
 from salesledger.operators import quality as Q
 from salesledger.operators.enrich import enrich_transactions
+from salesledger.plans.quality_runs import order_model_integrity_job
+from salesledger.sources.schemas import CUSTOMERS, ORDER_ITEMS, PRODUCTS, SALES_ORDERS, SALESPERSONS
 from tests.rows import BATCH_1, frame, sale
 
 
@@ -48,3 +50,18 @@ def test_columns_check_reads_no_rows(spark):
     schema = frame(spark, []).schema
     got = {r.column: r.present for r in Q.check_columns(spark, schema, "t", ["transaction_id", "Timestamp"]).collect()}
     assert got == {"transaction_id": True, "Timestamp": False}
+
+
+def test_integrity_run_counts_planted_violations(spark, scratch_dir):
+    """A made-up order database with one repeated product, one line of an unknown order and one unknown seller."""
+    tables = {
+        "sales_orders": (SALES_ORDERS, [(1, 1, 1, "2025-01-01 10:00:00", "Completed", None, None), (2, 1, 9, None, "Pending", None, None)]),
+        "order_items": (ORDER_ITEMS, [(1, 1, 1, 1, 2.0, 0.0), (2, 7, 1, 1, 2.0, 0.0)]),
+        "customers": (CUSTOMERS, [(1, "A", "B", None, None, None, None, None, None, None)]),
+        "products": (PRODUCTS, [(1, "P", "C", 2.0, 1.0, 5), (1, "Q", "C", 2.0, 1.0, 5)]),
+        "salespersons": (SALESPERSONS, [(1, "S", None, None, None)]),
+    }
+    for name, (schema, rows) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{scratch_dir}/{name}.parquet")
+    found = {(r.target, r.column): r.violations for r in order_model_integrity_job(spark, scratch_dir).collect() if r.violations}
+    assert found == {("products", "product_id"): 1, ("order_items", "order_id"): 1, ("sales_orders", "salesperson_id"): 1}

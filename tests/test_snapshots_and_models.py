@@ -4,7 +4,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from salesledger.operators.approx import approx_net_revenue_quantiles, approx_unique_customers
+from salesledger.operators.approx import approx_daily_unique_customers, approx_net_revenue_quantiles, approx_unique_customers
 from salesledger.operators.forecast import monthly_revenue_forecast
 from salesledger.operators.incremental_mart import category_mart_by_batch
 from salesledger.operators.fact_load import replay_fact_sales
@@ -81,6 +81,19 @@ def test_approximations_stay_within_their_bounds(spark):
             assert sum(x <= v for x in values) >= (q - 0.01) * len(values)
 
 
+def test_daily_customers_stay_within_their_bound(spark):
+    rows = [sale(f"SALE-{i}", 1.25, 1, customer=f"C{i * 13 % (900 if i % 2 else 2500)}", ts=dt.datetime(2025, 3, 1 + i % 2, 10))
+            for i in range(8000)]
+    staged = stage_sales(replay_fact_sales(frame(spark, rows)))
+    exact = {r.sale_date: (r[1], r[2]) for r in staged.groupBy("sale_date").agg(F.count("*"), F.count_distinct("customer_id")).collect()}
+    found = approx_daily_unique_customers(staged).collect()
+    assert [r.sale_date for r in found] == sorted(exact)
+    for r in found:
+        count, customers = exact[r.sale_date]
+        assert (r.transactions, r.total_net_revenue_ghs) == (count, 1.25 * count)
+        assert abs(r.unique_customers - customers) <= 0.05 * customers
+
+
 def test_forecast_recovers_a_linear_trend(spark):
     months = [dt.datetime(2024, m, 10) for m in range(1, 13)]
     rows = [_order(i, net=f"{1000 + 50 * i}.00", when=w) for i, w in enumerate(months)]

@@ -9,9 +9,9 @@ the few patterns that are then compared with the text.
 from __future__ import annotations
 
 import os
-from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +24,10 @@ WORD_BYTES = bytes(
     for b in range(256)
 )
 BLOCK = 8
+#: Odd multiplier of the hashes.
+FACTOR = 0x9E3779B97F4A7C15
+#: Positions of a text whose shifts are looked up at once.
+SLICE = 1 << 20
 HITS = "_benchmark_hits"
 HIT_TYPE = "struct<n_words:bigint,first:array<bigint>,length:array<bigint>,item:array<string>>"
 SUMMARY_TYPE = "struct<n_words:bigint,n_hit:bigint,items:array<string>>"
@@ -38,62 +42,103 @@ def framed(words: list[bytes]) -> bytes:
     return b" " + b" ".join(words) + b" "
 
 
+def block_codes(text: bytes, block: int) -> np.ndarray:
+    """The ``block`` (at most 8) bytes from each position of the text as one integer."""
+    codes = np.ndarray(len(text), "<u8", text + bytes(BLOCK), strides=(1,))
+    return codes if block == BLOCK else codes & np.uint64((1 << 8 * block) - 1)
+
+
+def run_codes(text: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit code of each run of bytes, equal for equal runs: a polynomial, moved to power zero, modulo 2**64."""
+    powers, inverse = (np.full(len(text) + 1, base, np.uint64) for base in (FACTOR, pow(FACTOR, -1, 1 << 64)))
+    powers[0] = inverse[0] = 1
+    np.cumprod(powers, out=powers)
+    np.cumprod(inverse, out=inverse)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(np.frombuffer(text, np.uint8) * powers[:-1])])
+    return (sums[ends] - sums[starts]) * inverse[starts]
+
+
 class PatternSet:
-    """Shift table and suffix buckets of patterns searched together."""
+    """Shift table and suffix buckets of runs of one text, searched together.
 
-    def __init__(self, patterns: Iterable[bytes]):
-        patterns = list(patterns)
-        self.least = min(map(len, patterns))
+    Runs are kept as places in the text, never as copies. Equal runs form one pattern that lists their owners.
+    """
+
+    def __init__(self, text: bytes, starts: np.ndarray, ends: np.ndarray, owners: np.ndarray):
+        self.least = int((ends - starts).min())
         self.block = min(BLOCK, self.least)
-        self.jump = self.least - self.block + 1
-        self.shift: dict[bytes, int] = {}
-        self.buckets: dict[bytes, list[bytes]] = defaultdict(list)
-        for pattern in patterns:
-            for end in range(self.block, self.least + 1):
-                block = pattern[end - self.block : end]
-                self.shift[block] = min(self.shift.get(block, self.jump), self.least - end)
-            self.buckets[pattern[self.least - self.block : self.least]].append(pattern)
-
-    def search(self, text: bytes) -> Iterator[tuple[int, bytes]]:
-        """Start and pattern of every occurrence, in order of the starts."""
-        shift, block, jump, end, size = self.shift.get, self.block, self.jump, self.least, len(text)
-        while end <= size:
-            tail = text[end - block : end]
-            step = shift(tail, jump)
+        codes = block_codes(text, self.block)
+        self.bits = np.uint64(64 - max(16, (4 * len(text)).bit_length()))
+        self.shift = np.full(1 << (64 - int(self.bits)), min(self.least - self.block + 1, 255), np.uint8)
+        for step in range(self.least - self.block, -1, -1):
+            self.shift[self._slots(codes[starts + (self.least - self.block - step)])] = min(step, 255)
+
+        tails, whole = codes[starts + (self.least - self.block)], run_codes(text, starts, ends)
+        order = np.lexsort((whole, tails))
+        starts, ends, tails, whole = starts[order], ends[order], tails[order], whole[order]
+        fresh = np.ones(len(order), bool)
+        fresh[1:] = (tails[1:] != tails[:-1]) | (whole[1:] != whole[:-1])
+        for i in np.flatnonzero(~fresh):
+            fresh[i] = text[starts[i] : ends[i]] != text[starts[i - 1] : ends[i - 1]]
+        self.text, self.owners = text, owners[order]
+        self.starts, self.ends = starts[fresh], ends[fresh]
+        self.first_owner = np.append(np.flatnonzero(fresh), len(order))
+        self.tails, self.first = np.unique(tails[fresh], return_index=True)
+        self.first = np.append(self.first, len(self.starts))
+
+    def _slots(self, codes: np.ndarray) -> np.ndarray:
+        return (codes * np.uint64(FACTOR)) >> self.bits
+
+    def search(self, text: bytes) -> Iterator[tuple[int, int, np.ndarray]]:
+        """Start, length and owners of every occurrence, in order of the starts."""
+        codes, skip = block_codes(text, self.block), self.least - self.block
+        shifts = b"".join(self.shift[self._slots(codes[i : i + SLICE])].tobytes() for i in range(0, len(text), SLICE))
+        at, last = skip, len(text) - self.block
+        while at <= last:
+            step = shifts[at]
             if step:
-                end += step
+                at += step
                 continue
-            start = end - self.least
-            for pattern in self.buckets[tail]:
-                if text.startswith(pattern, start):
-                    yield start, pattern
-            end += 1
+            bucket = self.tails.searchsorted(codes[at])
+            if bucket < len(self.tails) and self.tails[bucket] == codes[at]:
+                for i in range(self.first[bucket], self.first[bucket + 1]):
+                    pattern = self.text[self.starts[i] : self.ends[i]]
+                    if text.startswith(pattern, at - skip):
+                        yield at - skip, len(pattern), self.owners[self.first_owner[i] : self.first_owner[i + 1]]
+            at += 1
 
 
 class BenchmarkIndex:
     """Windows of benchmark items. Items shorter than a window are patterns of their own, searched apart."""
 
-    def __init__(self, items: Iterable[tuple[str, str | None]], window: int):
-        self.owners: dict[bytes, set[str]] = defaultdict(set)
-        short, whole = set(), set()
-        for item, text in items:
+    def __init__(self, items: Iterable[tuple[str | None, str | None]], window: int):
+        self.names: list[str | None] = []
+        lines, places, size = [], {True: [], False: []}, 0
+        for name, text in items:
             words = words_of(text)
-            for first in range(max(1, len(words) - window + 1) if words else 0):
-                pattern = framed(words[first : first + window])
-                self.owners[pattern].add(item)
-                (whole if len(words) >= window else short).add(pattern)
-        self.sets = [PatternSet(group) for group in (short, whole) if group]
-
-    def scan(self, text: str | None) -> tuple[int, list[tuple[int, int]], set[str]]:
+            if not words:
+                continue
+            line = framed(words)
+            spaces = np.flatnonzero(np.frombuffer(line, np.uint8) == 0x20) + size
+            run = min(window, len(words))
+            starts, ends = spaces[:-run], spaces[run:] + 1
+            places[run == window].append((starts, ends, np.full(len(starts), len(self.names), np.int32)))
+            self.names.append(name)
+            lines.append(line)
+            size += len(line)
+        held = b"".join(lines)
+        self.sets = [PatternSet(held, *map(np.concatenate, zip(*part, strict=True))) for part in places.values() if part]
+
+    def scan(self, text: str | None) -> tuple[int, list[tuple[int, int]], set[str | None]]:
         """Words of the text, the (first word, number of words) of every occurrence, and the items found."""
         words = words_of(text)
         runs, items, line = [], set(), framed(words)
         for patterns in self.sets:
             word, seen = 0, 0
-            for start, pattern in patterns.search(line):
+            for start, length, owners in patterns.search(line):
                 word, seen = word + line.count(b" ", seen, start), start
-                runs.append((word, pattern.count(b" ") - 1))
-                items |= self.owners[pattern]
+                runs.append((word, line.count(b" ", start, start + length) - 1))
+                items.update(self.names[owner] for owner in owners)
         return len(words), runs, items
 
 
@@ -107,11 +152,11 @@ def covered(runs: list[tuple[int, int]]) -> int:
 
 
 def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = 10,
-                        max_pattern_bytes: int = 32 << 20) -> DataFrame:
+                        max_pattern_bytes: int = 8 << 20) -> DataFrame:
     """``docs`` with a struct column ``benchmark_hits``: n_words, n_hit (words inside any occurrence), items.
 
     Words are runs of digits, letters and non-ASCII characters, A-Z in lower case. ``benchmark`` has item_id
-    and text. Each pass over the documents holds at most about ``max_pattern_bytes`` of item text, known by
+    and text. Each pass over the documents holds an index of about ``max_pattern_bytes`` of item text, known by
     an exact sum; a larger benchmark takes several passes with the hits written in between.
 
     Null or wordless texts have no words and no hits; wordless items match nothing; an item that is repeated
@@ -119,14 +164,14 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = 10,
     benchmark_hits is replaced. No benchmark rows leave every document clean.
     """
     spark = docs.sparkSession
-    items = benchmark.select(F.col("item_id").cast("string"), "text")
+    items = benchmark.select(F.col("item_id").cast("string"), "text").distinct()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     passes = -(-size // max_pattern_bytes) or 1
     rows = docs.drop("benchmark_hits")
     for number in range(passes):
-        part = items.where(F.pmod(F.xxhash64("text"), F.lit(passes)) == number)
-        held = spark.sparkContext.broadcast([tuple(row) for row in part.collect()])
-        rows = rows.withColumn(f"{HITS}{number}", _scanner(held, window)("text"))
+        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number)
+        index = spark.sparkContext.broadcast(BenchmarkIndex(map(tuple, part.toLocalIterator()), window))
+        rows = rows.withColumn(f"{HITS}{number}", _scanner(index)("text"))
         if number + 1 < passes:
             folder = os.path.join(work_folder(spark, "benchmark"), "hits")
             rows.write.parquet(folder)
@@ -135,16 +180,12 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = 10,
     return rows.withColumn("benchmark_hits", F.arrow_udf(_summary, SUMMARY_TYPE)(*names)).drop(*names)
 
 
-def _scanner(held, window: int):
-    built: list[BenchmarkIndex] = []
-
+def _scanner(index):
     @F.arrow_udf(HIT_TYPE)
     def scan(texts: pa.Array) -> pa.Array:
-        if not built:
-            built.append(BenchmarkIndex(held.value, window))
         found = []
         for text in texts:
-            n_words, runs, items = built[0].scan(text.as_py())
+            n_words, runs, items = index.value.scan(text.as_py())
             found.append({"n_words": n_words, "first": [r[0] for r in runs], "length": [r[1] for r in runs],
                           "item": sorted(i for i in items if i is not None)})
         longs = pa.list_(pa.int64())

@@ -1,7 +1,8 @@
+import pickle
 import random
 import re
 
-from salesledger.llm.decontamination import find_benchmark_text
+from salesledger.llm.decontamination import BenchmarkIndex, find_benchmark_text
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -19,7 +20,7 @@ def brute_force(text, items, window=10):
             for b in range(len(doc) - size + 1):
                 if doc[b : b + size] == own[a : a + size]:
                     hit |= set(range(b, b + size))
-                    found.add(str(item))
+                    found |= {str(item)} if item is not None else set()
     return len(doc), len(hit), sorted(found)
 
 
@@ -28,7 +29,7 @@ def cases():
     vocabulary = ["the", "of", "été", "ab1", "x", "Ñandú", "re", "thing", "in", "on"]
     say = lambda n: " ".join(rng.choice(vocabulary) for _ in range(n))
     items = [(i, say(rng.choice([10, 12, 25, 40]))) for i in range(12)] + [(50, "Short, ITEM!"), (51, "..."), (52, None)]
-    items.append(items[3])
+    items += [items[3], (60, items[3][1]), (None, items[4][1])]
     docs = [None, "", " .,", "short item", "a short-item x short  item", "shorted item"]
     for i in range(60):
         own = words(items[i % 12][1])
@@ -56,3 +57,11 @@ def test_no_benchmark_and_no_documents(spark):
     benchmark = spark.createDataFrame([(1, "a b c")], "item_id bigint, text string")
     assert find_benchmark_text(docs, benchmark.limit(0)).first().benchmark_hits.n_hit == 0
     assert find_benchmark_text(docs.limit(0), benchmark).count() == 0
+
+
+def test_index_size_follows_the_text_not_its_windows():
+    rng = random.Random(3)
+    texts = [" ".join(str(rng.random())[2:8] for _ in range(200)) for _ in range(400)]
+    index = BenchmarkIndex(enumerate(texts), 10)
+    assert len(pickle.dumps(index)) < 20 * sum(map(len, texts))
+    assert index.scan(f"so {texts[7]}")[1:] == ([(first, 10) for first in range(1, 192)], {7})

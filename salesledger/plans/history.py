@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from salesledger.operators.fact_load import BATCH
 from salesledger.operators.history import VALUES, sale_history, version_starts
 from salesledger.operators.incremental_mart import category_totals, customer_changes, pair_changes, staged_changes, with_shares
+from salesledger.operators.restatement import revenue_restatement
 from salesledger.session import work_folder
 from salesledger.sources.loads import BatchedTables, new_load
 from salesledger.sources.schemas import TRANSACTIONS_RAW, ddl
@@ -71,6 +72,11 @@ def sale_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.table()
 
 
+def revenue_restatement_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each batch changed in the revenue of each month, from the stored history of sales."""
+    return revenue_restatement(sale_history_job(spark, data_dir))
+
+
 def incremental_mart_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category mart after every batch, from a stored mart that the newest batch brings up to date."""
     from salesledger.plans.store_sales import raw_transactions

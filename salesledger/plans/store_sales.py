@@ -194,3 +194,17 @@ def stale_sales_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
     from salesledger.operators.stale_sales import stale_sales
 
     return stale_sales(fact_sales(spark, data_dir), raw_transactions(spark, data_dir))
+
+
+def store_day_anomalies_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every store day with its revenue's distance from the store's recent days."""
+    from salesledger.operators.store_days import store_day_anomalies
+
+    return store_day_anomalies(staged(spark, data_dir))
+
+
+def store_product_catalog_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One name and category per product, and the revenue booked under wrong categories."""
+    from salesledger.operators.product_catalog import product_catalog
+
+    return product_catalog(staged(spark, data_dir))

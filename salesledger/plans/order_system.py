@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from salesledger.operators import order_analysis
 from salesledger.operators import order_reports as R
 from salesledger.operators.order_facts import build_fact_items, build_fact_orders, completed_items, returned_orders
+from salesledger.operators.recommendations import product_recommendations
 from salesledger.operators.reorder import reorder_plan, weekly_demand
 from salesledger.plans.order_runs import write_report
 from salesledger.session import materialize, work_folder
@@ -155,3 +156,9 @@ def stock_reorder_plan_job(spark: SparkSession, data_dir: str) -> DataFrame:
     demand = weekly_demand(completed(spark, data_dir), fact_orders(spark, data_dir))
     return reorder_plan(demand, read_order_tables(spark, data_dir).products).orderBy(
         F.col("order_in_weeks").asc_nulls_last(), F.col("order_quantity").desc(), "product_id")
+
+
+def product_recommendations_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five products that each registered customer is most likely to buy next."""
+    m = read_order_tables(spark, data_dir)
+    return product_recommendations(completed(spark, data_dir), fact_orders(spark, data_dir), m.customers, m.products)

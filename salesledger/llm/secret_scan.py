@@ -147,19 +147,22 @@ def find_secrets(docs: DataFrame, rules: tuple[SecretRule, ...] = SECRET_RULES)
     column of ``docs`` named secrets is replaced. No rows give none.
     """
     docs = docs.drop("secrets")
-    found = candidates(docs, rules).select(F.col("doc_id").alias("_id"), F.col("kinds").alias("_kinds"))
-    joined = docs.join(found, docs["doc_id"].eqNullSafe(F.col("_id")), "left")
+    found = candidates(docs, rules).select(F.col("doc_id").alias("found_id"), F.col("kinds").alias("found_kinds"))
+    joined = docs.join(found, docs["doc_id"].eqNullSafe(found["found_id"]), "left")
     spans = []
     for rank, rule in enumerate(rules):
         own = _spans(rule, rank, F.coalesce(docs["text"], F.lit("")))
         if mandatory_strings(rule.pattern):
-            own = F.when(F.array_contains("_kinds", rule.kind), own).otherwise(F.array().cast(f"array<{SPAN}>"))
+            own = F.when(F.array_contains(found["found_kinds"], rule.kind), own).otherwise(F.array().cast(f"array<{SPAN}>"))
         spans.append(own)
-    return joined.withColumn("secrets", F.array_sort(F.concat(*spans))).drop("_id", "_kinds")
+    return joined.select(*[docs[name] for name in docs.columns], F.array_sort(F.concat(*spans)).alias("secrets"))
 
 
 def redact_secrets(docs: DataFrame, mask: str = "[REDACTED]") -> DataFrame:
-    """``docs`` with every found secret in ``text`` replaced by ``mask``; overlapping spans give one mask."""
+    """``docs`` with every found secret in ``text`` replaced by ``mask``; overlapping spans give one mask.
+
+    All other columns stay as they are, whatever their names.
+    """
     text = F.col("text")
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("done"))
 
@@ -172,8 +175,10 @@ def redact_secrets(docs: DataFrame, mask: str = "[REDACTED]") -> DataFrame:
         "secrets", start, step,
         lambda s: F.concat(s["done"], F.substring(text, s["at"] + 1, F.char_length(text))),
     )
-    found = find_secrets(docs)
-    return found.withColumn("text", F.when(F.size("secrets") > 0, masked).otherwise(text)).select(docs.columns)
+    others = F.struct(*[name for name in docs.columns if name != "text"]).alias("others")
+    found = find_secrets(docs.select("doc_id", "text", others))
+    cleaned = F.when(F.size("secrets") > 0, masked).otherwise(text).alias("text")
+    return found.select(*[cleaned if name == "text" else F.col("others")[name].alias(name) for name in docs.columns])
 
 
 def _number_of(kind: str) -> Column:

@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 
 from salesledger.session import work_folder
 
-CURVE, PLACE = "_curve_index", "_place"
-
 
 def hilbert_index(levels: list, bits: int):
     """Curve index of integer points (one numpy array per dimension, values below 2**bits).
@@ -94,30 +92,30 @@ def hilbert_shards(rows: DataFrame, dimensions: list[str], shards: int, ties: li
         return pd.Series(hilbert_index(levels, bits))
 
     folder = os.path.join(work_folder(spark, "hilbert"), "sorted")
+    order = [F.col("row")[name] for name in ties]
     point = F.struct(*[v.alias(f"d{i}") for i, v in enumerate(values)])
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     (
-        rows.drop("shard", "slot")
-        .withColumn(CURVE, curve_index(point))
-        .repartitionByRange(partitions, CURVE, *ties)
-        .sortWithinPartitions(CURVE, *ties)
-        .withColumn(PLACE, F.monotonically_increasing_id())
+        rows.select(F.struct("*").alias("row"), curve_index(point).alias("curve"))
+        .repartitionByRange(partitions, "curve", *order)
+        .sortWithinPartitions("curve", *order)
+        .select("row", F.monotonically_increasing_id().alias("place"))
         .write.parquet(folder)
     )
     placed = spark.read.parquet(folder)
-    part, within = F.shiftright(PLACE, 33), F.col(PLACE).bitwiseAND((1 << 33) - 1)
+    part = F.shiftright("place", 33)
     first, total = {}, 0
     for number, count in sorted(placed.groupBy(part).count().collect()):
         first[number] = total
         total += count
-    starts = spark.createDataFrame(pa.table({"_part": pa.array(first.keys(), pa.int64()),
-                                             "_first": pa.array(first.values(), pa.int64())}))
-    rank = F.col("_first") + within
+    starts = spark.createDataFrame(pa.table({"part": pa.array(first.keys(), pa.int64()),
+                                             "first": pa.array(first.values(), pa.int64())}))
+    rank = F.expr(f"first + (place & {(1 << 33) - 1})")
+    kept = [F.col("row")[name].alias(name) for name in rows.columns if name not in ("shard", "slot")]
     return (
-        placed.join(F.broadcast(starts), part == F.col("_part"))
-        .withColumn("shard", F.expr(f"int((_first + ({PLACE} & {(1 << 33) - 1})) * {shards} div {max(total, 1)})"))
-        .withColumn("slot", rank - F.expr(f"(bigint(shard) * {total} + {shards - 1}) div {shards}"))
-        .drop(CURVE, PLACE, "_part", "_first")
+        placed.join(F.broadcast(starts), part == F.col("part")).withColumn("rank", rank)
+        .withColumn("shard", F.expr(f"int(rank * {shards} div {max(total, 1)})"))
+        .select(*kept, "shard", (F.col("rank") - F.expr(f"(bigint(shard) * {total} + {shards - 1}) div {shards}")).alias("slot"))
     )
 
 

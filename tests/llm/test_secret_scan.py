@@ -47,6 +47,15 @@ def test_redaction_keeps_the_rest(spark):
     assert rows == {1: "a [REDACTED], b", 2: None, 3: "plain é"}
 
 
+def test_columns_of_any_name_stay(spark):
+    docs = spark.createDataFrame([(1, "a token=abcdefg", 7, 8, 9, 10), (None, "b", 1, 2, 3, 4)],
+                                 "doc_id bigint, text string, secrets int, found_id int, found_kinds int, others int")
+    assert [tuple(r)[2:] for r in sorted(find_secrets(docs).drop("secrets").collect(), key=lambda r: r.text)] == [(8, 9, 10), (2, 3, 4)]
+    redacted = redact_secrets(docs)
+    assert redacted.columns == docs.columns
+    assert sorted(map(tuple, redacted.collect()), key=lambda r: r[1]) == [(1, "a [REDACTED]", 7, 8, 9, 10), (None, "b", 1, 2, 3, 4)]
+
+
 def test_report_counts_and_lists_the_spans(spark, scratch_dir):
     docs = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id bigint, text string")
     docs.write.parquet(f"{scratch_dir}/documents.parquet")

@@ -46,3 +46,11 @@ def test_few_rows_and_no_rows(spark):
     out = hilbert_shards(df, ["source"], 16, ["doc_id"]).collect()
     assert len({r.shard for r in out}) == 3 and {r.slot for r in out} == {0}
     assert hilbert_shards(df.limit(0), ["source"], 16, ["doc_id"]).count() == 0
+
+
+def test_columns_of_any_name_stay(spark):
+    names = ["doc_id", "row", "curve", "place", "part", "first", "rank", "_metadata"]
+    df = spark.createDataFrame([tuple(range(i, i + len(names))) for i in range(40)], names)
+    out = hilbert_shards(df, ["row", "first"], 4, ["doc_id"])
+    assert out.columns == [*names, "shard", "slot"]
+    assert sorted(tuple(r)[:-2] for r in out.collect()) == [tuple(r) for r in df.collect()]

@@ -36,18 +36,20 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     Rows are told apart by their place in the files that ``docs`` is read from, so rows that share an id
     are judged by their own texts.
     """
-    place = [F.xxhash64("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")]
-    placed = docs.select("*", *place)
-    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_file", "_row")
-    groups = near_duplicates(placed.select(key.alias("doc_id"), "text"))
-    copies = stored(groups.where("doc_id <> component_id").select("doc_id._file", "doc_id._row"), work_folder(spark, "pipeline"), "copies")
-    return placed.join(copies, ["_file", "_row"], "left_anti").select(docs.columns)
+    place = [F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")]
+    placed = docs.select(F.struct("*").alias("doc"), *place)
+    key = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), "doc.doc_id", "file", "row")
+    groups = near_duplicates(placed.select(key.alias("doc_id"), "doc.text"))
+    copies = stored(groups.where("doc_id <> component_id").select("doc_id.file", "doc_id.row"), work_folder(spark, "pipeline"), "copies")
+    return placed.join(copies, ["file", "row"], "left_anti").select("doc.*")
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents that hold a passage of a benchmark item."""
-    found = find_benchmark_text(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
-    return found.where("benchmark_hits.n_hit = 0").select(docs.columns)
+    others = F.struct(*[name for name in docs.columns if name != "text"]).alias("others")
+    found = find_benchmark_text(docs.select("text", others), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+    columns = ["text" if name == "text" else F.col("others")[name].alias(name) for name in docs.columns]
+    return found.where("benchmark_hits.n_hit = 0").select(columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -17,6 +17,8 @@ def folder(spark, scratch_dir):
     texts = [None, "", "1234 --", say(1), say(1) + " end", say(2), f"{say(3)} {SECRET} {say(4)}", f"{say(5)} " + " ".join("abcdefghijkl")]
     rows = [(i, t, "en" if i % 2 else None, "s", len(t or ""), {"k": 1}) for i, t in enumerate(texts)]
     docs = spark.createDataFrame(rows + [rows[5]], "doc_id bigint, text string, lang string, source string, n_chars bigint, more map<string,int>")
+    for name in ("file", "row", "doc", "others", "secrets", "benchmark_hits"):
+        docs = docs.withColumn(name, F.lit(name))
     docs.write.parquet(f"{scratch_dir}/documents.parquet")
     spark.createDataFrame([(1, " ".join("abcdefghijkl"))], "item_id bigint, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
     return scratch_dir
@@ -32,6 +34,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, folder):
     assert kept == [[3, 4, 5, 5, 6, 7], [3, 5, 6, 7], [3, 5, 6], [3, 5, 6]]
     row = docs.where("doc_id = 6").first()
     assert SECRET not in row.text and "[REDACTED]" in row.text and row.n_chars == len(row.text)
+    assert all(row[name] == name for name in ("file", "row", "doc", "others", "secrets", "benchmark_hits"))
 
 
 def test_texts_stay_when_no_language_can_be_learned(spark, folder):

@@ -6,8 +6,11 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from salesledger.operators.fact_load import load_log, rejected_rows, replay_fact_sales
+from salesledger.operators.fact_load import (
+    inserted_sales, inserting_versions, load_log, rejected_rows, replay_fact_sales, stamped_versions,
+)
 from salesledger.plans.fact_store import FactSalesStore
+from salesledger.sources.loads import append_load
 from tests.rows import BATCH_1, BATCH_2, BATCH_3, frame, sale
 
 
@@ -49,6 +52,30 @@ def test_load_log_counts_per_batch(spark):
     assert rejected_rows(frame(spark, _rows())).count() == 2
 
 
+def shuffles(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange")
+
+
+def test_stored_versions_give_sales_and_log_without_moving_them_again(spark, scratch_dir):
+    raw = frame(spark, _rows())
+    versions = append_load(stamped_versions(raw), os.path.join(scratch_dir, "versions"))
+    sales = inserted_sales(inserting_versions(versions))
+    assert shuffles(stamped_versions(raw)) == 1 and shuffles(sales) == 0
+    same_rows(replay_fact_sales(raw), sales)
+    # The log only brings counts and sums of batches together.
+    plan = load_log(raw, versions=versions)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(transaction_id" not in plan
+
+
+def test_rows_move_to_their_months_before_they_are_enriched(spark, scratch_dir, monkeypatch):
+    written = []
+    monkeypatch.setattr(FactSalesStore, "_replace_months", lambda self, sales: written.append(sales))
+    FactSalesStore(spark, scratch_dir).load(frame(spark, _rows()))
+    after, before = written[0]._jdf.queryExecution().optimizedPlan().toString().split("RebalancePartitions")
+    # The rows that move to their months have the extract's columns, not yet those of the fact.
+    assert "is_weekend" in after and "is_weekend" not in before and "Aggregate" not in before
+
+
 def test_batch_by_batch_equals_replay(spark, scratch_dir):
     raw = frame(spark, _rows())
     store = FactSalesStore(spark, scratch_dir)

@@ -8,6 +8,7 @@ import pytest
 from salesledger.operators.fact_load import replay_fact_sales
 from salesledger.operators.order_analysis import customer_retention, product_affinity
 from salesledger.operators.stale_sales import stale_sales
+from salesledger.plans.fact_store import FactSalesStore
 from salesledger.sources.schemas import FACT_ORDERS
 from tests.rows import BATCH_1, BATCH_2, frame, sale
 
@@ -50,3 +51,15 @@ def test_stale_sales_name_what_a_correction_left_behind(spark):
     assert tuple(row) == (
         "SALE-1", BATCH_2, "category,quantity,gross_revenue_ghs,cost_ghs,gross_profit_ghs,is_high_value,revenue_tier",
         Decimal("600.00"), Decimal("50.00"), Decimal("300.00"))
+
+
+def test_the_stale_sales_are_all_among_the_updated_ones(spark, scratch_dir):
+    raw = frame(spark, [
+        sale("SALE-1", 100.0, 1, batch=BATCH_1), sale("SALE-1", 100.0, 6, batch=BATCH_2),
+        sale("SALE-2", 10.0, 1, batch=BATCH_1), sale("SALE-2", 10.0, 1, batch=BATCH_2),
+        sale("SALE-3", 10.0, 1, batch=BATCH_1), sale("SALE-4", 10.0, 1, batch=BATCH_2), sale("SALE-4", 10.0, 1, batch=BATCH_2),
+    ])
+    store = FactSalesStore(spark, scratch_dir)
+    store.catch_up(raw)
+    assert sorted(r.transaction_id for r in store.updated_sales().collect()) == ["SALE-1", "SALE-2"]
+    assert stale_sales(store.updated_sales(), raw).collect() == stale_sales(store.table(), raw).collect() != []

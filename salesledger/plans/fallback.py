@@ -41,11 +41,13 @@ def write_fallback_files(raw: DataFrame, folder: str, run_time: Callable[[Column
     get their names once complete.
     """
     spark = raw.sparkSession
-    kept = raw.withColumns({name: F.col(column) for column, name in EXTRACTED.items()})
-    rows = enrich_transactions(kept, run_time(F.col(BATCH)), keep=FALLBACK.fieldNames()[len(FACT_SALES):])
-    name = F.concat(F.lit("sales_"), F.date_format("processed_at", "yyyyMMdd_HHmmss"), F.lit(".csv"))
+    name = F.concat(F.lit("sales_"), F.date_format(run_time(F.col(BATCH)), "yyyyMMdd_HHmmss"), F.lit(".csv"))
+    # Rows move to their file before they are enriched, while they are short.
+    kept = raw.withColumn("file", name).hint("rebalance", "file").withColumns(
+        {name: F.col(column) for column, name in EXTRACTED.items()})
+    rows = enrich_transactions(kept, run_time(F.col(BATCH)), keep=[*FALLBACK.fieldNames()[len(FACT_SALES):], "file"])
     writing = os.path.join(folder, f"_writing_{new_load()}")
-    rows.withColumn("file", name).hint("rebalance", "file").write.partitionBy("file").options(**EXACT_CSV_OPTIONS).csv(writing)
+    rows.write.partitionBy("file").options(**EXACT_CSV_OPTIONS).csv(writing)
     paths = []
     for part in fs.list_names(spark, writing, directories=True):
         path = os.path.join(folder, part.removeprefix("file="))

@@ -104,3 +104,12 @@ def test_customer_ranking_puts_null_last_on_ties(spark):
     staged_df = stage_sales(replay_fact_sales(frame(spark, rows)))
     out = sales_analysis.customer_revenue_ranking(staged_df, n=3).collect()
     assert [(r.customer_id, r.rank) for r in out] == [("C", 1), ("A", 2), ("B", 3)]
+
+
+def test_distinct_values_are_counted_on_rows_of_their_own(spark):
+    staged = stage_sales(replay_fact_sales(_raw(spark)))
+    for build in marts.MARTS.values():
+        # One aggregation over (group, value) pairs alone, so sums do not move with every value.
+        assert "Expand" in build(staged)._jdf.queryExecution().optimizedPlan().toString()
+    customers = {r.channel: r.unique_customers for r in marts.mart_sales_by_channel(staged).collect()}
+    assert customers["Agent"] == 0 and customers["In-Store"] == 1

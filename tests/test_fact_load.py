@@ -67,6 +67,17 @@ def test_stored_versions_give_sales_and_log_without_moving_them_again(spark, scr
     assert "hashpartitioning(transaction_id" not in plan
 
 
+def test_the_log_of_a_small_batch_does_not_move_a_large_table(spark, scratch_dir):
+    raw = frame(spark, _rows())
+    versions = append_load(stamped_versions(raw), os.path.join(scratch_dir, "versions"))
+    ids = spark.range(2_000_000).select(F.concat(F.lit("OLD-"), "id").alias("transaction_id"))
+    stored = ids.union(spark.range(1).select(F.lit("SALE-A")))
+    log = load_log(raw, versions=versions, stored=stored)
+    assert "hashpartitioning(transaction_id" not in log._jdf.queryExecution().executedPlan().toString()
+    counts = {r.batch_at: (r.inserted, r.updated, r.rejected) for r in log.collect()}
+    assert counts == {BATCH_1: (1, 1, 1), BATCH_2: (1, 2, 0), BATCH_3: (2, 1, 0)}
+
+
 def test_rows_move_to_their_months_before_they_are_enriched(spark, scratch_dir, monkeypatch):
     written = []
     monkeypatch.setattr(FactSalesStore, "_replace_months", lambda self, sales: written.append(sales))

@@ -2,6 +2,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from salesledger.operators.approx import approx_daily_unique_customers, approx_net_revenue_quantiles, approx_unique_customers
@@ -102,7 +103,7 @@ def test_forecast_recovers_a_linear_trend(spark):
         ("Coastal", dt.date(2025, 1, 1), 1600.0), ("Coastal", dt.date(2025, 2, 1), 1650.0)]
 
 
-def test_return_risk_learns_a_planted_signal(spark):
+def test_return_risk_learns_a_planted_signal(spark, scratch_dir):
     from decimal import Decimal
 
     rows, items = [], []
@@ -123,7 +124,10 @@ def test_return_risk_learns_a_planted_signal(spark):
     assert features.where("label is null").count() == 2
     model = risk_model().fit(features.where("label is not null"))
     strange = features.where("is_open").withColumn("payment", F.concat("payment", F.lit(" new"))).unionByName(features)
-    for row in model.transform(strange).withColumn("ours", return_probability(model)).collect():
+    # A fitted model keeps the session in its training summary, and Spark can't send that to tasks once a query was observed.
+    model.write().save(os.path.join(scratch_dir, "model"))
+    stored = PipelineModel.load(os.path.join(scratch_dir, "model"))
+    for row in stored.transform(strange).withColumn("ours", return_probability(model)).collect():
         assert row.ours == pytest.approx(row.probability[1])
 
 
